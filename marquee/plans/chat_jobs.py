@@ -14,7 +14,8 @@ from marquee.operators import intent, search
 from marquee.plans.common import KEYS, current_index, described_catalog, materialize
 from marquee.sources.tables import load
 
-EMPTY_IDS = F.array().cast("array<string>")
+def empty_ids():
+    return F.array().cast("array<string>")
 
 
 def question_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +51,13 @@ def search_hits(q: DataFrame, index: DataFrame, approximate: bool = False, **opt
 def retrieval(q: DataFrame, index: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     """(per-question retrieval rows, kept hits).  Questions without hits survive."""
     if index is None:
-        out = q.withColumns({"hit_ids": EMPTY_IDS, "n_found": F.lit(0), "index_error": F.lit(True)})
+        out = q.withColumns({"hit_ids": empty_ids(), "n_found": F.lit(0), "index_error": F.lit(True)})
         return out, None
     capped = search_hits(q, index)["capped"]
     ids = capped.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("_h"))
     ids = ids.select(*KEYS, F.transform("_h", lambda h: h["id"]).alias("hit_ids"))
     out = q.join(ids, KEYS, "left").withColumns({
-        "hit_ids": F.coalesce(F.col("hit_ids"), EMPTY_IDS),
+        "hit_ids": F.coalesce(F.col("hit_ids"), empty_ids()),
         "index_error": F.lit(False)})
     return out.withColumn("n_found", F.size("hit_ids").cast("int")), capped
 
@@ -210,10 +211,10 @@ def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
         typed = typed if typed is not None else idx.typed_metadata(described_catalog(spark, data_dir))
         context = ans.render_context(capped, typed, KEYS)
     else:
-        found = admitted.select(*KEYS, EMPTY_IDS.alias("hit_ids"), F.lit(0).alias("n_found"))
+        found = admitted.select(*KEYS, empty_ids().alias("hit_ids"), F.lit(0).alias("n_found"))
         context = admitted.select(*KEYS, F.lit(None).cast("string").alias("context")).limit(0)
     q = (q.join(found, KEYS, "left").join(context, KEYS, "left")
-         .withColumns({"hit_ids": F.coalesce("hit_ids", EMPTY_IDS),
+         .withColumns({"hit_ids": F.coalesce("hit_ids", empty_ids()),
                        "n_found": F.coalesce(F.col("n_found"), F.lit(0))}))
     q = conv.carry_last_title(with_candidates(q))
     q = q.withColumn("eff_specific", F.when(F.col("followup") & F.col("remembered").isNotNull(), F.lit(False))
@@ -241,7 +242,7 @@ def answers_for(prompts: DataFrame, generator=None) -> DataFrame:
     admitted = prompts.where(F.col("status") == "answered")
     generated = materialize(ans.generate_answers(admitted, generator, KEYS), "generated_answers")
     out = prompts.join(generated, KEYS, "left")
-    hit_ids = F.when(F.col("status") == "answered", F.col("hit_ids")).otherwise(EMPTY_IDS)
+    hit_ids = F.when(F.col("status") == "answered", F.col("hit_ids")).otherwise(empty_ids())
     answer = F.when(F.col("status") == "answered", F.col("answer")).otherwise(F.col("reply"))
     return out.select(*KEYS, "status", hit_ids.alias("hit_ids"), answer.alias("answer"))
 
