@@ -47,7 +47,8 @@ WIDE = (
 QUESTIONS = ("SELECT DISTINCT ON (conv_id, turn) conv_id, turn, content AS question, lower(content) AS q "
              "FROM chat_messages WHERE role = 'user' AND content IS NOT NULL")
 
-LOOKUP = "SELECT nconst, NULLIF(arg_max(primaryName, line_no), '\\N') AS primaryName FROM name_basics GROUP BY nconst"
+LOOKUP = ("SELECT nconst, NULLIF(arg_max({'n': primaryName}, line_no).n, '\\N') AS primaryName "
+          "FROM name_basics GROUP BY nconst")
 
 VALID_VECTORS = (
     "SELECT id, arg_max(embedding, indexed_at) AS embedding, max(indexed_at) AS indexed_at FROM title_vectors "
