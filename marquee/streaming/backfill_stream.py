@@ -11,6 +11,7 @@ already had never change.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,4 +39,4 @@ def stream_backfill_descriptions(spark: SparkSession, catalog: DataFrame, respon
              .select("tconst", F.col("b.overview").alias("_fetched")))
     filled = (with_description(catalog).join(found, "tconst", "left")
               .withColumn("description", F.coalesce("description", "_fetched")).drop("_fetched"))
-    return persist_and_reload(filled, os.path.join(out_dir, "catalog"))
+    return persist_and_reload(filled, os.path.join(out_dir, f"catalog-{uuid.uuid4().hex[:12]}"))

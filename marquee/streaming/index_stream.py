@@ -10,6 +10,7 @@ embedded twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,5 +45,5 @@ def stream_incremental_index(spark: SparkSession, catalog_dir: str, index: DataF
     new_rows = read_epochs(spark, new_root, NEW_ROWS)
     additions = new_rows.select("id", "embedding", F.current_timestamp().alias("indexed_at"))
     snapshot = persist_and_reload(idx.merge_snapshot(index.select("id", "embedding", "indexed_at"), additions),
-                                  os.path.join(out_dir, "snapshot"))
+                                  os.path.join(out_dir, f"snapshot-{uuid.uuid4().hex[:12]}"))
     return {"new_rows": new_rows, "snapshot": snapshot}
