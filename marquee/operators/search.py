@@ -37,6 +37,8 @@ def _tile_topk_fn(query_keys, item_id, max_k, exclude_same):
         right = right.sort_values(item_id, kind="stable").reset_index(drop=True)
         q = np.stack(left["_qvec"].to_numpy()).astype(np.float64)
         x = np.stack(right["_ivec"].to_numpy()).astype(np.float64)
+        if "_iscale" in right.columns:
+            x = x * right["_iscale"].to_numpy(dtype=np.float64)[:, None]
         qn = np.sqrt((q * q).sum(axis=1))
         xn = np.sqrt((x * x).sum(axis=1))
         keep = qn > 0
@@ -71,7 +73,7 @@ def _tile_topk_fn(query_keys, item_id, max_k, exclude_same):
 def tiled_topk(queries: DataFrame, items: DataFrame, max_k: int, query_keys,
                query_vec: str = "qvec", item_id: str = "id", item_vec: str = "embedding",
                group: str | None = None, query_block: int = 2048, item_block: int = 8192,
-               self_key: str | None = None) -> DataFrame:
+               self_key: str | None = None, item_scale: str | None = None) -> DataFrame:
     """Candidates ``(query_keys..., id, score)``: each query's best ``max_k`` items
     per tile (ties by id), to be ranked per query afterwards.
 
@@ -83,7 +85,8 @@ def tiled_topk(queries: DataFrame, items: DataFrame, max_k: int, query_keys,
     gi = F.col(group) if group else F.lit(0)
     extra = [self_key] if self_key and self_key not in query_keys else []
     q = queries.select(*query_keys, *extra, F.col(query_vec).alias("_qvec"), gq.alias("_g"))
-    i = items.select(F.col(item_id).alias(item_id), F.col(item_vec).alias("_ivec"), gi.alias("_g"))
+    i_extra = [F.col(item_scale).alias("_iscale")] if item_scale else []
+    i = items.select(F.col(item_id).alias(item_id), F.col(item_vec).alias("_ivec"), *i_extra, gi.alias("_g"))
     # One small row per group: the number of question and title blocks.
     sizes = (q.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq"))
              .join(i.groupBy("_g").agg(F.count(F.lit(1)).alias("_ni")), "_g")
@@ -230,9 +233,9 @@ def train_lists(index: DataFrame, nlist: int, iterations: int = 6, seed: int = 1
     return c
 
 
-def approx_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | str = 12,
-                       max_k: int = 12, query_vec: str = "qvec", nlist: int | None = None,
-                       nprobe: int | None = None, **tiles) -> DataFrame:
+def ivf_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | str = 12,
+                    max_k: int = 12, query_vec: str = "qvec", nlist: int | None = None,
+                    nprobe: int | None = None, **tiles) -> DataFrame:
     """Approximate top-k by cosine over the ``nprobe`` nearest inverted lists.
 
     Reported scores are exact cosines of the reported pairs; only the
@@ -260,3 +263,71 @@ def approx_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int
         cands = cands.join(queries.select(*query_keys, k), list(query_keys))
     out = rank_candidates(cands, query_keys, k)
     return out.select(*query_keys, F.col("rank").cast("int"), "id", "score")
+
+
+# --- scalar quantisation with exact re-ranking ---------------------------------
+
+def quantize_int8(index: DataFrame, vec: str = "embedding") -> DataFrame:
+    """Unit-normalised vectors as int8 codes plus one scale each (4x smaller)."""
+    def q8(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(codes=pd.Series([], dtype=object), scale=pd.Series([], dtype="float32"))
+                continue
+            v = _normalize_rows(np.stack(pdf[vec].to_numpy()).astype(np.float64))
+            scale = np.abs(v).max(axis=1) / 127.0
+            safe = np.where(scale > 0, scale, 1.0)
+            codes = np.rint(v / safe[:, None]).astype(np.int8)
+            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "codes": list(codes),
+                                "scale": scale.astype(np.float32)})
+    return index.select("id", vec).mapInPandas(q8, "id string, codes array<tinyint>, scale float")
+
+
+def _exact_scores(query_keys, query_vec: str):
+    def rescore(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf[list(query_keys) + ["id"]].assign(score=pd.Series([], dtype="float64"))
+                continue
+            q = np.stack(pdf[query_vec].to_numpy()).astype(np.float64)
+            x = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
+            s = (q * x).sum(axis=1) / (np.sqrt((q * q).sum(axis=1)) * np.sqrt((x * x).sum(axis=1)))
+            yield pd.DataFrame({**{c: pdf[c].to_numpy() for c in query_keys}, "id": pdf["id"].to_numpy(),
+                                "score": s})
+    return rescore
+
+
+def quantized_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | str = 12,
+                          max_k: int = 12, query_vec: str = "qvec", oversample: int = 2, **tiles) -> DataFrame:
+    """Approximate top-k: rank on int8-quantised vectors, re-rank exactly.
+
+    The all-pairs scan ships and multiplies 1-byte codes instead of 4-byte
+    floats; each query keeps its best ``oversample * max_k`` candidates per
+    tile, and only those are re-scored with the original vectors, so every
+    reported score is the exact cosine of its pair.
+    """
+    keys = list(query_keys)
+    codes = quantize_int8(index)
+    cands = tiled_topk(queries, codes, oversample * max_k, keys, query_vec=query_vec,
+                       item_vec="codes", item_scale="scale", **tiles)
+    cands = rank_candidates(cands, keys, oversample * max_k).select(*keys, "id")
+    pairs = (cands.join(queries.select(*keys, query_vec), keys)
+             .join(index.select("id", "embedding"), "id"))
+    schema = _schema_of(queries, keys) + ", `id` string, `score` double"
+    exact = pairs.select(*keys, "id", query_vec, "embedding").mapInPandas(_exact_scores(keys, query_vec), schema)
+    if isinstance(k, str):
+        exact = exact.join(queries.select(*keys, k), keys)
+    out = rank_candidates(exact, keys, k)
+    return out.select(*keys, F.col("rank").cast("int"), "id", "score")
+
+
+def approx_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | str = 12,
+                       max_k: int = 12, query_vec: str = "qvec", method: str = "quantized", **opts) -> DataFrame:
+    """Approximate top-k by cosine: ``quantized`` (default) or inverted ``ivf`` lists.
+
+    Inverted lists prune the most work but route well only when questions and
+    titles share an embedding space; quantisation scans every title at a
+    quarter of the bytes and keeps recall close to exact.
+    """
+    find = ivf_cosine_topk if method == "ivf" else quantized_cosine_topk
+    return find(queries, index, query_keys, k, max_k, query_vec, **opts)

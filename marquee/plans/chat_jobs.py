@@ -48,12 +48,18 @@ def search_hits(q: DataFrame, index: DataFrame, approximate: bool = False, **opt
     return {"top": top, "filtered": filtered, "deduped": deduped, "capped": capped}
 
 
-def retrieval(q: DataFrame, index: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """(per-question retrieval rows, kept hits).  Questions without hits survive."""
+def retrieval(q: DataFrame, index: DataFrame | None, fix_hits: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    """(per-question retrieval rows, kept hits).  Questions without hits survive.
+
+    ``fix_hits`` writes the kept hits once, for plans that read them twice
+    (the search is the costly part and its output is small).
+    """
     if index is None:
         out = q.withColumns({"hit_ids": empty_ids(), "n_found": F.lit(0), "index_error": F.lit(True)})
         return out, None
     capped = search_hits(q, index)["capped"]
+    if fix_hits:
+        capped = materialize(capped, "kept_hits")
     ids = capped.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("_h"))
     ids = ids.select(*KEYS, F.transform("_h", lambda h: h["id"]).alias("hit_ids"))
     out = q.join(ids, KEYS, "left").withColumns({
@@ -203,10 +209,11 @@ def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
     q = q if q is not None else question_table(spark, data_dir)
     index = index if index is not None else try_index(spark, data_dir)
     q = q.withColumn("index_error", F.lit(index is None))
-    q = ans.route_status(q)
+    # One row per question, read by every branch below: written once.
+    q = materialize(ans.route_status(q), "routed_questions")
     admitted = q.where(F.col("status") == "answered")
     if index is not None:
-        found, capped = retrieval(admitted, index)
+        found, capped = retrieval(admitted, index, fix_hits=True)
         found = found.select(*KEYS, "hit_ids", "n_found")
         typed = typed if typed is not None else idx.typed_metadata(described_catalog(spark, data_dir))
         context = ans.render_context(capped, typed, KEYS)
@@ -239,6 +246,7 @@ def answers_for(prompts: DataFrame, generator=None) -> DataFrame:
     joined, so a retried task never calls the generator for a second,
     different text.
     """
+    prompts = materialize(prompts.select(*KEYS, "status", "reply", "hit_ids", "prompt", "context"), "prompts")
     admitted = prompts.where(F.col("status") == "answered")
     generated = materialize(ans.generate_answers(admitted, generator, KEYS), "generated_answers")
     out = prompts.join(generated, KEYS, "left")

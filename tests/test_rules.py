@@ -153,7 +153,8 @@ def test_cosine_topk_matches_brute_force_with_ties(spark):
     assert got == sorted(want)
 
 
-def test_approximate_search_recall(spark):
+@pytest.mark.parametrize("method", ["quantized", "ivf"])
+def test_approximate_search_recall(spark, method):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(12, 16))
     items = [(f"i{j:03d}", (centers[j % 12] + 0.3 * rng.normal(size=16)).astype(np.float32).tolist()) for j in range(300)]
@@ -161,7 +162,7 @@ def test_approximate_search_recall(spark):
     idf = spark.createDataFrame(items, "id string, embedding array<float>")
     qdf = spark.createDataFrame(queries, "conv_id long, turn int, qvec array<float>")
     exact = search.cosine_topk(qdf, idf, ["conv_id", "turn"], k=12)
-    approx = search.approx_cosine_topk(qdf, idf, ["conv_id", "turn"], k=12)
+    approx = search.approx_cosine_topk(qdf, idf, ["conv_id", "turn"], k=12, method=method)
     e = {}
     for r in exact.collect():
         e.setdefault(r["turn"], set()).add(r["id"])
