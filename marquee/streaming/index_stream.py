@@ -29,6 +29,8 @@ def stream_incremental_index(spark: SparkSession, catalog_dir: str, index: DataF
                              files_per_trigger: int = 1) -> dict:
     """Index every available catalog file; return the new rows and the new snapshot."""
     schema = spark.read.parquet(catalog_dir).schema
+    # The base index is read by every micro-batch: written once.
+    index = persist_and_reload(index, os.path.join(out_dir, f"base-{uuid.uuid4().hex[:12]}"))
     base_ids = index.select("id")
     new_root = os.path.join(out_dir, "new")
     rejects_root = os.path.join(out_dir, "rejects")

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from marquee.operators import answer as ans
 from marquee.operators import conversations as conv
 from marquee.operators import intent
+from marquee.sources.tables import persist_and_reload
 from marquee.streaming.epochs import parquet_stream, read_epochs, run_available, write_epoch
 
 INPUTS = ("conv_id bigint, turn int, role string, content string, candidate boolean, followup boolean, "
@@ -79,6 +81,9 @@ def stream_conversation_memory(spark: SparkSession, messages_dir: str, index: Da
 
     schema = spark.read.parquet(messages_dir).schema
     inputs_root = os.path.join(out_dir, "inputs")
+    if index is not None:
+        # The index is a static input of every micro-batch: written once.
+        index = persist_and_reload(index, os.path.join(out_dir, f"index-{uuid.uuid4().hex[:12]}"))
 
     def inputs(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select("conv_id", "turn", "role", "content").dropDuplicates(["conv_id", "turn"])
