@@ -91,11 +91,10 @@ def pivot_roles(principals: DataFrame, roles=ROLES) -> DataFrame:
     de-duplicated keeping first occurrences, so no second shuffle is needed.
     """
     credits = (filter_categories(principals, roles)
-               .select("tconst", "ordering", "category", null_if_marker("nconst").alias("nconst"))
-               .where(F.col("nconst").isNotNull()))
+               .select("tconst", "ordering", "category", null_if_marker("nconst").alias("nconst")))
     aggs = []
     for role in roles:
-        pairs = F.collect_list(F.when(F.col("category") == role,
+        pairs = F.collect_list(F.when((F.col("category") == role) & F.col("nconst").isNotNull(),
                                       F.struct("ordering", "nconst")))
         ids = F.array_distinct(F.transform(F.array_sort(pairs), lambda p: p["nconst"]))
         aggs.append(ids.alias(role))

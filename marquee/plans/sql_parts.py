@@ -27,10 +27,10 @@ ROLE_NAMES = ("actor", "actress", "director", "producer", "writer")
 
 PIVOT = (
     "SELECT tconst, "
-    + ", ".join(f"string_agg(nconst, ',' ORDER BY o) FILTER (WHERE category = '{r}') AS {r}" for r in ROLE_NAMES)
+    + ", ".join(f"string_agg(nconst, ',' ORDER BY o) FILTER (WHERE category = '{r}' AND nconst IS NOT NULL "
+                f"AND nconst <> '\\N') AS {r}" for r in ROLE_NAMES)
     + " FROM (SELECT tconst, category, nconst, min(ordering) AS o FROM title_principals "
-      "WHERE category IN ('actor','actress','director','producer','writer') "
-      "AND nconst IS NOT NULL AND nconst <> '\\N' GROUP BY ALL) GROUP BY tconst")
+      "WHERE category IN ('actor','actress','director','producer','writer') GROUP BY ALL) GROUP BY tconst")
 
 RATINGS = ("SELECT DISTINCT ON (tconst) tconst, NULLIF(averageRating, '\\N') AS averageRating, "
            "NULLIF(numVotes, '\\N') AS numVotes FROM title_ratings")
