@@ -1,8 +1,9 @@
 """Parsing of landed lookup-service response bodies (JSON text columns).
 
-Bodies may be null, empty, HTML error pages or truncated JSON.  They are parsed
-once into a VARIANT with ``try_parse_json``, which yields null instead of
-failing, so a bad body simply gives no fields.
+Bodies may be null, empty, HTML error pages or truncated JSON.  Each body is
+parsed once into a VARIANT column with ``try_parse_json``, which yields null
+instead of failing, so a bad body simply gives no fields; every field is then
+read from that column.
 """
 
 from __future__ import annotations
@@ -29,18 +30,23 @@ def _is_type(v: Column, path: str, type_prefix: str) -> Column:
                       .startswith(type_prefix), F.lit(False))
 
 
-def details_ok(body: str | Column) -> Column:
-    """True when the body is a JSON object whose Response is the string 'True'."""
-    v = F.try_parse_json(_c(body))
+def parsed_body(body: str | Column) -> Column:
+    """The body as a VARIANT; null for anything that is not valid JSON."""
+    return F.try_parse_json(_c(body))
+
+
+def details_ok(v: str | Column) -> Column:
+    """True when the parsed body is a JSON object whose Response is the string 'True'."""
+    v = _c(v)
     return (_is_type(v, "$", "OBJECT") & _is_type(v, "$.Response", "STRING")
             & F.coalesce(F.variant_get(v, "$.Response", "string") == "True", F.lit(False)))
 
 
-def parse_details(body: str | Column, prefix: str = "") -> dict[str, Column]:
-    """``{ok, <ten fields>}``: text of each field, 'N/A' when the key is absent;
-    all ten null when the lookup did not succeed."""
-    v = F.try_parse_json(_c(body))
-    ok = details_ok(body)
+def parse_details(v: str | Column, prefix: str = "") -> dict[str, Column]:
+    """``{ok, <ten fields>}`` from a parsed body: text of each field, 'N/A' when
+    the key is absent; all ten null when the lookup did not succeed."""
+    v = _c(v)
+    ok = details_ok(v)
     cols = {f"{prefix}ok": ok}
     for key, name in DETAIL_FIELDS:
         path = f"$.{key}"
@@ -50,10 +56,10 @@ def parse_details(body: str | Column, prefix: str = "") -> dict[str, Column]:
     return cols
 
 
-def parse_overview(body: str | Column, status: str | Column) -> Column:
-    """``movie_results[0].overview`` of a status-200 body when it is a JSON string,
-    kept as is (spaces and '' included); null otherwise."""
-    v = F.try_parse_json(_c(body))
+def parse_overview(v: str | Column, status: str | Column) -> Column:
+    """``movie_results[0].overview`` of a status-200 parsed body when it is a JSON
+    string, kept as is (spaces and '' included); null otherwise."""
+    v = _c(v)
     path = "$.movie_results[0].overview"
     return F.when((_c(status) == 200) & _is_type(v, "$.movie_results", "ARRAY")
                   & _is_type(v, path, "STRING"), F.variant_get(v, path, "string"))

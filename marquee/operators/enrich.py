@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.json_bodies import DETAIL_FIELDS, parse_details, parse_overview
+from marquee.functions.json_bodies import DETAIL_FIELDS, parse_details, parse_overview, parsed_body
 
 
 def parse_details_json(responses: DataFrame) -> DataFrame:
     """One row per response with ``ok`` and the ten detail fields."""
-    return responses.select("tconst", "fetched_at", *[
-        col.alias(name) for name, col in parse_details("body").items()])
+    parsed = responses.select("tconst", "fetched_at", parsed_body("body").alias("_v"))
+    return parsed.select("tconst", "fetched_at", *[
+        col.alias(name) for name, col in parse_details("_v").items()])
 
 
 def latest_details(responses: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def enrich_details(catalog: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def parse_overview_json(responses: DataFrame) -> DataFrame:
-    return responses.select("tconst", "fetched_at", "status",
-                            parse_overview("body", "status").alias("overview"))
+    parsed = responses.select("tconst", "fetched_at", "status", parsed_body("body").alias("_v"))
+    return parsed.select("tconst", "fetched_at", "status", parse_overview("_v", "status").alias("overview"))
 
 
 def earliest_overviews(responses: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.embed import DEFAULT_DIM, Encoder, embed
 from marquee.functions.text import null_if_marker, parse_number, split_or_unknown
 from marquee.operators.catalog import ROLES, distinct_ratings, pivot_roles
+from marquee.sources.tables import persist_and_reload
 
 NO_DESCRIPTION = "No description available."
 UNKNOWN = "Unknown"
@@ -28,9 +29,13 @@ def _as_number(df: DataFrame, c: str):
     return parse_number(c) if dict(df.dtypes)[c] == "string" else F.col(c).cast("double")
 
 
-def typed_metadata_with_rejects(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+def typed_metadata_with_rejects(catalog: DataFrame, scratch: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejects).  A non-null value that cannot be read as a number
-    sends its row to the rejects with the failing column; nulls take defaults."""
+    sends its row to the rejects with the failing column; nulls take defaults.
+
+    With ``scratch`` the checked catalog is written once there, and both
+    outputs read it, so the catalog is computed a single time.
+    """
     numbers = {c: _as_number(catalog, c) for c, _ in _INT_FIELDS}
     numbers["averageRating"] = _as_number(catalog, "averageRating")
     typed_ints = {c: numbers[c].try_cast(t) for c, t in _INT_FIELDS}
@@ -38,6 +43,8 @@ def typed_metadata_with_rejects(catalog: DataFrame) -> tuple[DataFrame, DataFram
                   F.lit(c))
            for c in [c for c, _ in _INT_FIELDS] + ["averageRating"]]
     checked = catalog.withColumn("_bad", F.filter(F.array(*bad), lambda x: x.isNotNull()))
+    if scratch:
+        checked = persist_and_reload(checked, scratch)
     rejects = (checked.where(F.size("_bad") > 0)
                .select("tconst", F.explode("_bad").alias("column")))
     good = checked.where(F.size("_bad") == 0)
