@@ -51,7 +51,8 @@ def test_pivot_keeps_first_seen_order_per_role(spark):
                               "tconst string, ordering int, nconst string, category string")
     got = {r["tconst"]: r.asDict() for r in cat.pivot_roles(p).collect()}
     assert got["t1"]["actor"] == "n2,n1" and got["t1"]["director"] == "n5" and got["t1"]["writer"] is None
-    assert "t2" not in got
+    # A writer credit without a person id still makes a row; 'Actor' is not a catalog role.
+    assert all(got["t2"][r] is None for r in cat.ROLES)
 
 
 def test_resolve_keeps_unknown_ids_and_order(spark):
