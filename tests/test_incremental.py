@@ -18,11 +18,11 @@ from marquee.operators.enrich import backfill_descriptions
 def test_second_incremental_load_adds_nothing(spark, sf_small, tmp_path):
     catalog = described_catalog(spark, sf_small)
     first = index_jobs.run_incremental_index(catalog, current_index(spark, sf_small), str(tmp_path / "a"))
-    c = first["counts"]
+    c = index_jobs.load_counts(first)
     assert c["loaded"] == c["rejected"] + c["existing"] + c["new"]
     assert c["written_total"] == current_index(spark, sf_small).count() + c["new"]
     second = index_jobs.run_incremental_index(catalog, first["snapshot"], str(tmp_path / "b"))
-    assert second["counts"]["new"] == 0
+    assert index_jobs.load_counts(second)["new"] == 0
     assert second["snapshot"].count() == first["snapshot"].count()
 
 
