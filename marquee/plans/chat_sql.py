@@ -88,3 +88,10 @@ RETRIEVE_SQL = (
     "SELECT t.conv_id, t.turn, t.is_rec, t.is_specific, CASE WHEN t.is_specific THEN 5 ELSE 12 END AS k, t.title, "
     "t.search_text, coalesce(ids.hit_ids, []::VARCHAR[]) AS hit_ids, len(coalesce(ids.hit_ids, []))::INTEGER "
     "AS n_found, false AS index_error FROM (" + _SEARCH + ") t LEFT JOIN ids USING (conv_id, turn)")
+
+ROUTE_STATUS_SQL = (
+    "WITH g AS (SELECT q.conv_id, q.turn, length(q.question) > 500 AS too_long, b.blocked FROM (" + QUESTIONS
+    + ") q JOIN (" + GUARD_BLOCKLIST_SQL + ") b USING (conv_id, turn)) "
+    "SELECT conv_id, turn, CASE WHEN too_long THEN 'too_long' WHEN blocked THEN 'blocked' ELSE 'answered' END "
+    "AS status, CASE WHEN too_long THEN 'Your input is too long. Please ask a concise question.' "
+    "WHEN blocked THEN 'I cannot assist with that request.' END AS reply FROM g")

@@ -44,6 +44,9 @@ CASES = {
     "upsert_vectors": (index_jobs.upsert_vectors, index_sql.UPSERT_VECTORS_SQL),
     "anti_join_indexed": (index_jobs.anti_join_indexed, index_sql.ANTI_JOIN_INDEXED_SQL),
     "similar_titles": (index_jobs.similar_titles, index_sql.SIMILAR_TITLES_SQL),
+    "typed_metadata": (index_jobs.typed_metadata, index_sql.TYPED_METADATA_SQL),
+    "embedding_text": (index_jobs.embedding_text, index_sql.EMBEDDING_TEXT_SQL),
+    "route_status": (chat_jobs.route_status, chat_sql.ROUTE_STATUS_SQL),
     "classify_intent": (chat_jobs.classify_intent, chat_sql.CLASSIFY_INTENT_SQL),
     "extract_title": (chat_jobs.extract_title, chat_sql.EXTRACT_TITLE_SQL),
     "rewrite_query": (chat_jobs.rewrite_query, chat_sql.REWRITE_QUERY_SQL),
