@@ -87,22 +87,31 @@ def tiled_topk(queries: DataFrame, items: DataFrame, max_k: int, query_keys,
     q = queries.select(*query_keys, *extra, F.col(query_vec).alias("_qvec"), gq.alias("_g"))
     i_extra = [F.col(item_scale).alias("_iscale")] if item_scale else []
     i = items.select(F.col(item_id).alias(item_id), F.col(item_vec).alias("_ivec"), *i_extra, gi.alias("_g"))
-    # One small row per group: the number of question and title blocks.
-    sizes = (q.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq"))
-             .join(i.groupBy("_g").agg(F.count(F.lit(1)).alias("_ni")), "_g")
-             .select("_g",
-                     F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(query_block))).cast("int").alias("_nqb"),
-                     F.greatest(F.lit(1), F.ceil(F.col("_ni") / F.lit(item_block))).cast("int").alias("_nib")))
-    sizes = F.broadcast(sizes)
     qkey_hash = F.xxhash64(*[F.col(c) for c in query_keys])
-    q = (q.join(sizes, "_g")
-         .withColumn("_qb", F.pmod(qkey_hash, F.col("_nqb")).cast("int"))
-         .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.col("_nib") - 1)))
-         .drop("_nqb", "_nib"))
-    i = (i.join(sizes, "_g")
-         .withColumn("_ib", F.pmod(F.xxhash64(item_id), F.col("_nib")).cast("int"))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
-         .drop("_nqb", "_nib"))
+    if group is None:
+        # One group: the block counts are two scalars, known before planning.
+        nqb = max(1, math.ceil(q.count() / query_block))
+        nib = max(1, math.ceil(i.count() / item_block))
+        q = (q.withColumn("_qb", F.pmod(qkey_hash, F.lit(nqb)).cast("int"))
+             .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(nib - 1)))))
+        i = (i.withColumn("_ib", F.pmod(F.xxhash64(item_id), F.lit(nib)).cast("int"))
+             .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(nqb - 1)))))
+    else:
+        # One small row per group (bounded by the number of groups): broadcast.
+        sizes = (q.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq"))
+                 .join(i.groupBy("_g").agg(F.count(F.lit(1)).alias("_ni")), "_g")
+                 .select("_g",
+                         F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(query_block))).cast("int").alias("_nqb"),
+                         F.greatest(F.lit(1), F.ceil(F.col("_ni") / F.lit(item_block))).cast("int").alias("_nib")))
+        sizes = F.broadcast(sizes)
+        q = (q.join(sizes, "_g")
+             .withColumn("_qb", F.pmod(qkey_hash, F.col("_nqb")).cast("int"))
+             .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.col("_nib") - 1)))
+             .drop("_nqb", "_nib"))
+        i = (i.join(sizes, "_g")
+             .withColumn("_ib", F.pmod(F.xxhash64(item_id), F.col("_nib")).cast("int"))
+             .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
+             .drop("_nqb", "_nib"))
     if self_key:
         q = q.withColumn("_self", F.col(self_key))
     fn = _tile_topk_fn(query_keys, item_id, max_k, bool(self_key))
