@@ -11,7 +11,7 @@ from marquee.operators import index as idx
 from marquee.operators import ordinal
 from marquee.plans.common import materialize, wide_catalog
 from marquee.session import scratch_path
-from marquee.sources.tables import load
+from marquee.sources.tables import load_dump
 
 
 def build_wide_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,74 +20,74 @@ def build_wide_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.pivot_roles(load(spark, data_dir, "title_principals"))
+    return cat.pivot_roles(load_dump(spark, data_dir, "title_principals"))
 
 
 def dedupe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.dedupe_lookup(load(spark, data_dir, "name_basics"))
+    return cat.dedupe_lookup(load_dump(spark, data_dir, "name_basics"))
 
 
 def resolve_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = wide_catalog(spark, data_dir).select("tconst", *cat.ROLES)
-    lookup = cat.dedupe_lookup(load(spark, data_dir, "name_basics"))
+    lookup = cat.dedupe_lookup(load_dump(spark, data_dir, "name_basics"))
     return cat.resolve_id_lists(wide, lookup)
 
 
 def name_recent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return recent movies with person names, first 500,000 by dump order."""
     wide = wide_catalog(spark, data_dir)
-    lookup = cat.dedupe_lookup(load(spark, data_dir, "name_basics"))
+    lookup = cat.dedupe_lookup(load_dump(spark, data_dir, "name_basics"))
     named = cat.name_recent_movies(wide, lookup, scratch_path(spark, "recent_order"))
     return materialize(named.select(*cat.WIDE_COLUMNS), "named_movies")
 
 
 def join_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    basics = load(spark, data_dir, "title_basics").select("tconst", "primaryTitle")
-    return cat.join_ratings(basics, load(spark, data_dir, "title_ratings")) \
+    basics = load_dump(spark, data_dir, "title_basics").select("tconst", "primaryTitle")
+    return cat.join_ratings(basics, load_dump(spark, data_dir, "title_ratings")) \
         .select("tconst", "primaryTitle", "averageRating", "numVotes")
 
 
 def join_wide_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    basics = load(spark, data_dir, "title_basics").select("tconst")
-    rated = cat.join_ratings(basics, load(spark, data_dir, "title_ratings"))
-    wide = rated.join(cat.pivot_roles(load(spark, data_dir, "title_principals")), "tconst", "left")
+    basics = load_dump(spark, data_dir, "title_basics").select("tconst")
+    rated = cat.join_ratings(basics, load_dump(spark, data_dir, "title_ratings"))
+    wide = rated.join(cat.pivot_roles(load_dump(spark, data_dir, "title_principals")), "tconst", "left")
     return wide.select("tconst", "averageRating", *cat.ROLES)
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    basics = load(spark, data_dir, "title_basics")
+    basics = load_dump(spark, data_dir, "title_basics")
     return cat.coerce_types(basics).select("tconst", "isAdult", "startYear", "endYear",
                                            F.col("runtimeMinutes"))
 
 
 def nullify_marker(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.nullify_marker(load(spark, data_dir, "title_basics").drop("line_no"))
+    return cat.nullify_marker(load_dump(spark, data_dir, "title_basics").drop("line_no"))
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.drop_columns(load(spark, data_dir, "title_principals"))
+    return cat.drop_columns(load_dump(spark, data_dir, "title_principals"))
 
 
 def filter_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.filter_categories(load(spark, data_dir, "title_principals"))
+    return cat.filter_categories(load_dump(spark, data_dir, "title_principals"))
 
 
 def filter_min_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.filter_min_year(load(spark, data_dir, "title_basics")).select("tconst", "startYear", "line_no")
+    return cat.filter_min_year(load_dump(spark, data_dir, "title_basics")).select("tconst", "startYear", "line_no")
 
 
 def filter_title_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.filter_title_type(load(spark, data_dir, "title_basics")) \
+    return cat.filter_title_type(load_dump(spark, data_dir, "title_basics")) \
         .select("tconst", "titleType", "primaryTitle")
 
 
 def first_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    basics = load(spark, data_dir, "title_basics").select("tconst", "line_no")
+    basics = load_dump(spark, data_dir, "title_basics").select("tconst", "line_no")
     return ordinal.first_n(basics, "line_no", scratch_path(spark, "first_n"), 500_000)
 
 
 def batch_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    basics = load(spark, data_dir, "title_basics").select("tconst", "line_no")
+    basics = load_dump(spark, data_dir, "title_basics").select("tconst", "line_no")
     return ordinal.batch_by_count(basics, "line_no", scratch_path(spark, "batch_by_count"), 1000) \
         .select("tconst", "batch")
 
@@ -98,14 +98,14 @@ def split_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def string_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    meta = idx.string_metadata(load(spark, data_dir, "title_basics"), load(spark, data_dir, "title_ratings"),
-                               load(spark, data_dir, "title_principals"))
+    meta = idx.string_metadata(load_dump(spark, data_dir, "title_basics"), load_dump(spark, data_dir, "title_ratings"),
+                               load_dump(spark, data_dir, "title_principals"))
     return meta.select("tconst", *idx.STRING_METADATA_FIELDS)
 
 
 def payload_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    meta = idx.string_metadata(load(spark, data_dir, "title_basics"), load(spark, data_dir, "title_ratings"),
-                               load(spark, data_dir, "title_principals"))
+    meta = idx.string_metadata(load_dump(spark, data_dir, "title_basics"), load_dump(spark, data_dir, "title_ratings"),
+                               load_dump(spark, data_dir, "title_principals"))
     return idx.payload_size(meta)
 
 
@@ -115,8 +115,8 @@ def render_structured_doc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload batches of at most 100 records and 2,000,000 bytes, in dump order."""
-    meta = idx.string_metadata(load(spark, data_dir, "title_basics"), load(spark, data_dir, "title_ratings"),
-                               load(spark, data_dir, "title_principals"))
+    meta = idx.string_metadata(load_dump(spark, data_dir, "title_basics"), load_dump(spark, data_dir, "title_ratings"),
+                               load_dump(spark, data_dir, "title_principals"))
     sized = meta.select("tconst", "line_no", idx.record_bytes().alias("record_bytes"))
     from marquee.operators.packing import pack_batches
     return pack_batches(sized, "tconst", "line_no", "record_bytes", scratch_path(spark, "batch_by_bytes"))

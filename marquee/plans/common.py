@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import catalog as cat
 from marquee.operators import enrich, index
 from marquee.session import scratch_path
-from marquee.sources.tables import load, persist_and_reload
+from marquee.sources.tables import load, load_dump, persist_and_reload
 
 KEYS = ["conv_id", "turn"]
 
 
 def wide_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide catalog (with ``line_no``) built from the three title dumps."""
-    return cat.build_wide_catalog(load(spark, data_dir, "title_basics"),
-                                  load(spark, data_dir, "title_ratings"),
-                                  load(spark, data_dir, "title_principals"))
+    return cat.build_wide_catalog(load_dump(spark, data_dir, "title_basics"),
+                                  load_dump(spark, data_dir, "title_ratings"),
+                                  load_dump(spark, data_dir, "title_principals"))
 
 
 def described_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,11 @@ DUMPS = {
     "principals": TITLE_PRINCIPALS,
     "names": NAME_BASICS,
 }
+
+# Landed dump tables by table name.
+LANDED_DUMPS = {
+    "title_basics": TITLE_BASICS,
+    "title_ratings": TITLE_RATINGS,
+    "title_principals": TITLE_PRINCIPALS,
+    "name_basics": NAME_BASICS,
+}

@@ -11,9 +11,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def load(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """Read one landed table; column pruning and filters reach the scan.
+
+    With ``schema`` the table is read with that declared schema instead of
+    the one stored in the files.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def load_dump(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed dump table read with its declared all-text schema."""
+    from marquee.sources.schemas import LANDED_DUMPS
+    return load(spark, data_dir, name, LANDED_DUMPS[name])
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
