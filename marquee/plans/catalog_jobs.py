@@ -20,14 +20,17 @@ def build_wide_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: the distinct credited person ids of each catalog role, in credit order."""
     return cat.pivot_roles(load_dump(spark, data_dir, "title_principals"))
 
 
 def dedupe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person-name lookup: the name on each id's last line in the dump."""
     return cat.dedupe_lookup(load_dump(spark, data_dir, "name_basics"))
 
 
 def resolve_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide catalog's role columns with person ids replaced by names."""
     wide = wide_catalog(spark, data_dir).select("tconst", *cat.ROLES)
     lookup = cat.dedupe_lookup(load_dump(spark, data_dir, "name_basics"))
     return cat.resolve_id_lists(wide, lookup)
@@ -42,12 +45,14 @@ def name_recent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basics left-joined to their (deduplicated) rating line."""
     basics = load_dump(spark, data_dir, "title_basics").select("tconst", "primaryTitle")
     return cat.join_ratings(basics, load_dump(spark, data_dir, "title_ratings")) \
         .select("tconst", "primaryTitle", "averageRating", "numVotes")
 
 
 def join_wide_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated titles left-joined to the per-role credit pivot."""
     basics = load_dump(spark, data_dir, "title_basics").select("tconst")
     rated = cat.join_ratings(basics, load_dump(spark, data_dir, "title_ratings"))
     wide = rated.join(cat.pivot_roles(load_dump(spark, data_dir, "title_principals")), "tconst", "left")
@@ -55,61 +60,73 @@ def join_wide_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basics with isAdult as boolean and years as numbers."""
     basics = load_dump(spark, data_dir, "title_basics")
     return cat.coerce_types(basics).select("tconst", "isAdult", "startYear", "endYear",
                                            F.col("runtimeMinutes"))
 
 
 def nullify_marker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basics with every text cell containing the dump marker as null."""
     return cat.nullify_marker(load_dump(spark, data_dir, "title_basics").drop("line_no"))
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principals dump without its job, characters and person columns."""
     return cat.drop_columns(load_dump(spark, data_dir, "title_principals"))
 
 
 def filter_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal credits in the five catalog roles."""
     return cat.filter_categories(load_dump(spark, data_dir, "title_principals"))
 
 
 def filter_min_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles whose start year reads as a number of at least 2010."""
     return cat.filter_min_year(load_dump(spark, data_dir, "title_basics")).select("tconst", "startYear", "line_no")
 
 
 def filter_title_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of type movie."""
     return cat.filter_title_type(load_dump(spark, data_dir, "title_basics")) \
         .select("tconst", "titleType", "primaryTitle")
 
 
 def first_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 500,000 titles in dump order."""
     basics = load_dump(spark, data_dir, "title_basics").select("tconst", "line_no")
     return ordinal.first_n(basics, "line_no", scratch_path(spark, "first_n"), 500_000)
 
 
 def batch_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles numbered into consecutive upload batches of 1,000 in dump order."""
     basics = load_dump(spark, data_dir, "title_basics").select("tconst", "line_no")
     return ordinal.batch_by_count(basics, "line_no", scratch_path(spark, "batch_by_count"), 1000) \
         .select("tconst", "batch")
 
 
 def split_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre and role texts of the wide catalog as lists, ['Unknown'] when missing."""
     wide = wide_catalog(spark, data_dir)
     return wide.select("tconst", *[split_or_unknown(c).alias(c) for c in ("genres",) + cat.ROLES])
 
 
 def string_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven all-text metadata fields of each title for the bulk load."""
     meta = idx.string_metadata(load_dump(spark, data_dir, "title_basics"), load_dump(spark, data_dir, "title_ratings"),
                                load_dump(spark, data_dir, "title_principals"))
     return meta.select("tconst", *idx.STRING_METADATA_FIELDS)
 
 
 def payload_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each index record and the total in MiB."""
     meta = idx.string_metadata(load_dump(spark, data_dir, "title_basics"), load_dump(spark, data_dir, "title_ratings"),
                                load_dump(spark, data_dir, "title_principals"))
     return idx.payload_size(meta)
 
 
 def render_structured_doc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title rendered as twelve 'Label: value' pairs."""
     return cat.render_structured_doc(wide_catalog(spark, data_dir))
 
 

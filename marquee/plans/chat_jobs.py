@@ -71,41 +71,49 @@ def retrieval(q: DataFrame, index: DataFrame | None, fix_hits: bool = False) ->
 # --- single-step queries ------------------------------------------------------
 
 def classify_intent(spark, data_dir):
+    """Per question: recommendation and specific-title flags and the candidate count."""
     q = intent.classify_intent(intent.questions(load(spark, data_dir, "chat_messages")))
     return q.select(*KEYS, "is_rec", "is_specific", "k")
 
 
 def extract_title(spark, data_dir):
+    """Per question: the asked-about title of a specific request."""
     return intent.extract_title(intent.questions(load(spark, data_dir, "chat_messages"))) \
         .select(*KEYS, "title")
 
 
 def rewrite_query(spark, data_dir):
+    """Per question: the search text (genre template, title, or the question)."""
     return intent.understand(intent.questions(load(spark, data_dir, "chat_messages"))) \
         .select(*KEYS, "search_text")
 
 
 def detect_followup(spark, data_dir):
+    """Per question: whether it follows up on an earlier title."""
     return intent.detect_followup(intent.questions(load(spark, data_dir, "chat_messages"))) \
         .select(*KEYS, "followup")
 
 
 def normalize_text(spark, data_dir):
+    """Every message lower-cased with all whitespace deleted."""
     msgs = conv.distinct_messages(load(spark, data_dir, "chat_messages")).where(F.col("content").isNotNull())
     return msgs.select(*KEYS, normalize_col("content").alias("norm"))
 
 
 def guard_length(spark, data_dir):
+    """Per question: its length in characters and whether it is too long."""
     return ans.guard_length(intent.questions(load(spark, data_dir, "chat_messages"))) \
         .select(*KEYS, "n_chars", "too_long")
 
 
 def guard_blocklist(spark, data_dir):
+    """Per question: whether it contains a restricted phrase."""
     return ans.guard_blocklist(intent.questions(load(spark, data_dir, "chat_messages"))) \
         .select(*KEYS, "blocked")
 
 
 def hash_embed_text(spark, data_dir):
+    """Per question: its feature-hashed token-count vector."""
     q = intent.questions(load(spark, data_dir, "chat_messages"))
     return q.select(*KEYS, hash_embed("question").alias("vector"))
 
@@ -116,30 +124,37 @@ def _search(spark, data_dir, approximate=False):
 
 
 def cosine_topk(spark, data_dir):
+    """Per question: the k most similar indexed titles, exact."""
     return _search(spark, data_dir)[1]["top"]
 
 
 def approx_cosine_topk(spark, data_dir):
+    """Per question: the k most similar indexed titles, approximate."""
     return _search(spark, data_dir, approximate=True)[1]["top"]
 
 
 def filter_score(spark, data_dir):
+    """Top-k hits within the cosine-distance threshold."""
     return _search(spark, data_dir)[1]["filtered"]
 
 
 def dedupe_hits(spark, data_dir):
+    """Filtered hits, first per title id."""
     return _search(spark, data_dir)[1]["deduped"]
 
 
 def cap_hits(spark, data_dir):
+    """Deduplicated hits capped by request type, with the kept count."""
     return _search(spark, data_dir)[1]["capped"]
 
 
 def extract_hit_ids(spark, data_dir):
+    """Per question with kept hits: the ordered id records."""
     return search.extract_hit_ids(_search(spark, data_dir)[1]["capped"], KEYS)
 
 
 def retrieve(spark, data_dir):
+    """The whole retrieval step per question; questions without hits stay."""
     q = intent.understand(intent.questions(load(spark, data_dir, "chat_messages")))
     out, _ = retrieval(q, try_index(spark, data_dir))
     return out.select(*KEYS, "is_rec", "is_specific", "k", "title", "search_text", "hit_ids",
@@ -147,6 +162,7 @@ def retrieve(spark, data_dir):
 
 
 def route_status(spark, data_dir):
+    """Per question: its status before generation and the fixed reply."""
     q = question_table(spark, data_dir)
     index_ok = try_index(spark, data_dir) is not None
     q = q.withColumn("index_error", F.lit(not index_ok))
@@ -154,6 +170,7 @@ def route_status(spark, data_dir):
 
 
 def render_context(spark, data_dir):
+    """Per question with kept hits: the ordered title cards and citation line."""
     _, hits = _search(spark, data_dir)
     typed = idx.typed_metadata(described_catalog(spark, data_dir))
     return ans.render_context(hits["capped"], typed, KEYS)
@@ -175,11 +192,13 @@ def memory_inputs(spark, data_dir) -> DataFrame:
 
 
 def carry_last_title(spark, data_dir):
+    """Per question: whether it can set the memory and the memory before it."""
     q = memory_inputs(spark, data_dir)
     return conv.carry_last_title(q).select(*KEYS, "candidate", "remembered")
 
 
 def suppress_repeats(spark, data_dir):
+    """Per reply: whether it repeats one of the last three accepted replies."""
     msgs = conv.distinct_messages(load(spark, data_dir, "chat_messages"))
     bots = msgs.where((F.col("role") == "bot") & F.col("content").isNotNull())
     return conv.suppress_repeats(bots)
@@ -193,6 +212,7 @@ def memory_rows(msgs: DataFrame, q: DataFrame) -> DataFrame:
 
 
 def conversation_memory(spark, data_dir):
+    """Per message: the memory before it and, for replies, repeat suppression."""
     rows = memory_rows(load(spark, data_dir, "chat_messages"), memory_inputs(spark, data_dir))
     return conv.conversation_memory(rows)
 
@@ -230,11 +250,13 @@ def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
 
 
 def assemble_prompt(spark, data_dir):
+    """The prompt of every admitted question."""
     p = prompt_table(spark, data_dir)
     return p.where(F.col("prompt").isNotNull()).select(*KEYS, "prompt")
 
 
 def generate_answers(spark, data_dir, generator=None):
+    """One generated answer per admitted question."""
     p = prompt_table(spark, data_dir).where(F.col("prompt").isNotNull())
     return ans.generate_answers(p, generator, KEYS)
 
@@ -256,4 +278,5 @@ def answers_for(prompts: DataFrame, generator=None) -> DataFrame:
 
 
 def answer_questions(spark, data_dir, generator=None):
+    """One answer row per question of the chat log."""
     return answers_for(prompt_table(spark, data_dir), generator)

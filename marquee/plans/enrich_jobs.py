@@ -11,10 +11,12 @@ from marquee.sources.tables import load
 
 
 def parse_details_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detail response parsed into its success flag and ten fields."""
     return enrich.parse_details_json(load(spark, data_dir, "detail_responses"))
 
 
 def parse_overview_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every description response's first movie overview, when it has one."""
     return enrich.parse_overview_json(load(spark, data_dir, "overview_responses"))
 
 
@@ -32,6 +34,7 @@ def backfill_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles still without a description after the backfill."""
     return enrich.select_missing(described_catalog(spark, data_dir)).select("tconst", "primaryTitle")
 
 

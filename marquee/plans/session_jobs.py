@@ -27,10 +27,12 @@ def manage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_session_names(spark, data_dir):
+    """The unique name each session add receives within its owner."""
     return conv.unique_session_names(load(spark, data_dir, "session_events"))
 
 
 def rename_sessions(spark, data_dir):
+    """Every added session's final name and position after renames."""
     return conv.rename_sessions(load(spark, data_dir, "session_events"))
 
 
@@ -43,9 +45,11 @@ def delete_sessions(spark, data_dir):
 
 
 def list_sessions(spark, data_dir):
+    """Each owner's live sessions in creation order, or one 'New Chat'."""
     return conv.list_sessions(conv.manage_sessions(load(spark, data_dir, "session_events")))
 
 
 def load_transcripts(spark, data_dir):
+    """Each live session with its ordered messages."""
     sessions = conv.manage_sessions(load(spark, data_dir, "session_events"))
     return conv.load_transcripts(sessions, load(spark, data_dir, "chat_messages"))
