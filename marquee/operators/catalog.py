@@ -61,12 +61,14 @@ def nullify_marker(df: DataFrame, key: str = "tconst") -> DataFrame:
 
 
 def coerce_types(basics: DataFrame) -> DataFrame:
-    """isAdult to boolean; start and end year to doubles; bad values to null."""
+    """isAdult to boolean; start and end year to doubles; bad values to null.
+
+    Other columns, runtimeMinutes included, are left exactly as they are.
+    """
     return basics.withColumns({
         "isAdult": parse_flag("isAdult"),
         "startYear": parse_number("startYear"),
         "endYear": parse_number("endYear"),
-        "runtimeMinutes": null_if_marker("runtimeMinutes"),
     })
 
 

@@ -17,7 +17,7 @@ JOIN_WIDE_CREDITS_SQL = ("SELECT b.tconst, r.averageRating, p.actor, p.actress,
 
 COERCE_TYPES_SQL = ("SELECT tconst, CASE isAdult WHEN '1' THEN true WHEN '0' THEN false END AS isAdult, "
                     + num("startYear") + " AS startYear, " + num("endYear") + " AS endYear, "
-                    + nm("runtimeMinutes") + " AS runtimeMinutes FROM title_basics")
+                    + "runtimeMinutes FROM title_basics")
 
 NULLIFY_MARKER_SQL = ("SELECT tconst, " + ", ".join(
     f"CASE WHEN contains({c}, '\\N') THEN NULL ELSE {c} END AS {c}"

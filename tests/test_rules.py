@@ -96,9 +96,9 @@ def test_typed_metadata_defaults_and_rejects(spark):
 def test_coerce_parses_flags_and_numbers(spark):
     df = spark.createDataFrame([("a", "0", " 2015", "\\N"), ("b", "1", "abc", "2019.0"), ("c", "\\N", "90d", "nan")],
                                "tconst string, isAdult string, startYear string, endYear string")
-    df = df.withColumn("runtimeMinutes", F.lit("90"))
-    got = rows(cat.coerce_types(df), "tconst", "isAdult", "startYear", "endYear")
-    assert got == [("a", False, 2015.0, None), ("b", True, None, 2019.0), ("c", None, None, None)]
+    df = df.withColumn("runtimeMinutes", F.when(F.col("tconst") == "c", F.lit("\\N")).otherwise(F.lit("90m")))
+    got = rows(cat.coerce_types(df), "tconst", "isAdult", "startYear", "endYear", "runtimeMinutes")
+    assert got == [("a", False, 2015.0, None, "90m"), ("b", True, None, 2019.0, "90m"), ("c", None, None, None, "\\N")]
 
 
 def test_length_and_blocklist_guards(spark):
