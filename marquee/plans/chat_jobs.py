@@ -239,7 +239,7 @@ def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
         context = ans.render_context(capped, typed, KEYS)
     else:
         found = admitted.select(*KEYS, empty_ids().alias("hit_ids"), F.lit(0).alias("n_found"))
-        context = admitted.select(*KEYS, F.lit(None).cast("string").alias("context")).limit(0)
+        context = spark.createDataFrame([], "conv_id bigint, turn int, context string")
     q = (q.join(found, KEYS, "left").join(context, KEYS, "left")
          .withColumns({"hit_ids": F.coalesce("hit_ids", empty_ids()),
                        "n_found": F.coalesce(F.col("n_found"), F.lit(0))}))

@@ -13,7 +13,7 @@ def chat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every message to an (initially empty) stored history, write it, and
     return each conversation's ordered transcript."""
     msgs = load(spark, data_dir, "chat_messages")
-    empty = conv.distinct_messages(msgs).limit(0)
+    empty = spark.createDataFrame([], "conv_id bigint, turn int, role string, content string")
     history = materialize(conv.append_turns(empty, msgs), "chat_history")
     return conv.transcripts(history)
 
