@@ -172,8 +172,10 @@ def route_status(spark, data_dir):
 def render_context(spark, data_dir):
     """Per question with kept hits: the ordered title cards and citation line."""
     _, hits = _search(spark, data_dir)
-    typed = idx.typed_metadata(described_catalog(spark, data_dir))
-    return ans.render_context(hits["capped"], typed, KEYS)
+    capped = materialize(hits["capped"], "kept_hits")
+    hit_titles = capped.select(F.col("id").alias("tconst")).distinct()
+    typed = idx.typed_metadata(described_catalog(spark, data_dir, hit_titles))
+    return ans.render_context(capped, typed, KEYS)
 
 
 # --- memory ---------------------------------------------------------------------
@@ -235,7 +237,10 @@ def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
     if index is not None:
         found, capped = retrieval(admitted, index, fix_hits=True)
         found = found.select(*KEYS, "hit_ids", "n_found")
-        typed = typed if typed is not None else idx.typed_metadata(described_catalog(spark, data_dir))
+        if typed is None:
+            # Cards need metadata of hit titles only: type just those.
+            hit_titles = capped.select(F.col("id").alias("tconst")).distinct()
+            typed = idx.typed_metadata(described_catalog(spark, data_dir, hit_titles))
         context = ans.render_context(capped, typed, KEYS)
     else:
         found = admitted.select(*KEYS, empty_ids().alias("hit_ids"), F.lit(0).alias("n_found"))

@@ -95,3 +95,27 @@ ROUTE_STATUS_SQL = (
     "SELECT conv_id, turn, CASE WHEN too_long THEN 'too_long' WHEN blocked THEN 'blocked' ELSE 'answered' END "
     "AS status, CASE WHEN too_long THEN 'Your input is too long. Please ask a concise question.' "
     "WHEN blocked THEN 'I cannot assist with that request.' END AS reply FROM g")
+
+
+def _render_context_sql() -> str:
+    from marquee.plans.index_sql import TYPED_METADATA_SQL
+    nl = "chr(10)"
+
+    def joined(c, default):
+        return f"coalesce(array_to_string(t.{c}, ', '), '{default}')"
+    card = (
+        f"'**Title:** ' || coalesce(t.originalTitle, 'Unknown Title') || {nl} || '**Year:** ' || "
+        f"coalesce(t.startYear::VARCHAR, 'Unknown') || {nl} || '**IMDb ID:** ' || coalesce(t.tconst, k.id) || {nl} || "
+        f"'**IMDb Rating:** ' || coalesce(t.averageRating::VARCHAR, 'Not Rated') || {nl} || '**Duration:** ' || "
+        f"coalesce(t.runtimeMinutes::VARCHAR, 'Unknown') || ' min' || {nl} || '**Genres:** ' || {joined('genres', 'Unknown')} "
+        f"|| {nl} || {nl} || '**Synopsis:** ' || coalesce(t.description, 'No description available.') || {nl} || "
+        f"'**Director:** ' || {joined('director', 'Unknown')} || {nl} || '**Writer:** ' || {joined('writer', 'Unknown')} "
+        f"|| {nl} || '**Stars:** ' || coalesce(array_to_string(list_concat(t.actor, t.actress), ', '), 'Unknown') || {nl}")
+    return (_TOP + ", t AS (" + TYPED_METADATA_SQL + "), cards AS (SELECT k.conv_id, k.turn, k.pos, " + card
+            + " AS card FROM kept k LEFT JOIN t ON t.tconst = k.id) "
+            "SELECT conv_id, turn, string_agg(card, " + nl + " || " + nl + " ORDER BY pos) || " + nl + " || " + nl
+            + " || 'Always include the IMDb ID for each movie in the format (IMDb: tt######) when providing "
+            "recommendations.' AS context FROM cards GROUP BY conv_id, turn")
+
+
+RENDER_CONTEXT_SQL = _render_context_sql()

@@ -12,17 +12,27 @@ from marquee.sources.tables import load, load_dump, persist_and_reload
 KEYS = ["conv_id", "turn"]
 
 
-def wide_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide catalog (with ``line_no``) built from the three title dumps."""
-    return cat.build_wide_catalog(load_dump(spark, data_dir, "title_basics"),
-                                  load_dump(spark, data_dir, "title_ratings"),
-                                  load_dump(spark, data_dir, "title_principals"))
+def _only(df: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """``df`` restricted to titles in ``ids`` (one ``tconst`` column), if given."""
+    return df if ids is None else df.join(ids, "tconst", "left_semi")
 
 
-def described_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_catalog(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """The wide catalog (with ``line_no``) built from the three title dumps.
+
+    ``ids`` (a ``tconst`` column) limits it to those titles; the restriction
+    is applied to every dump before the pivot and the joins, so only the
+    credits of those titles are aggregated.
+    """
+    return cat.build_wide_catalog(_only(load_dump(spark, data_dir, "title_basics"), ids),
+                                  _only(load_dump(spark, data_dir, "title_ratings"), ids),
+                                  _only(load_dump(spark, data_dir, "title_principals"), ids))
+
+
+def described_catalog(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
     """The wide catalog with descriptions backfilled from landed overviews."""
-    return enrich.backfill_descriptions(wide_catalog(spark, data_dir),
-                                        load(spark, data_dir, "overview_responses"))
+    return enrich.backfill_descriptions(wide_catalog(spark, data_dir, ids),
+                                        _only(load(spark, data_dir, "overview_responses"), ids))
 
 
 def current_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ CASES = {
     "typed_metadata": (index_jobs.typed_metadata, index_sql.TYPED_METADATA_SQL),
     "embedding_text": (index_jobs.embedding_text, index_sql.EMBEDDING_TEXT_SQL),
     "route_status": (chat_jobs.route_status, chat_sql.ROUTE_STATUS_SQL),
+    "render_context": (chat_jobs.render_context, chat_sql.RENDER_CONTEXT_SQL),
     "classify_intent": (chat_jobs.classify_intent, chat_sql.CLASSIFY_INTENT_SQL),
     "extract_title": (chat_jobs.extract_title, chat_sql.EXTRACT_TITLE_SQL),
     "rewrite_query": (chat_jobs.rewrite_query, chat_sql.REWRITE_QUERY_SQL),
