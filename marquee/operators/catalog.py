@@ -155,7 +155,7 @@ def dedupe_lookup(names: DataFrame) -> DataFrame:
 
 def resolve_id_lists(wide: DataFrame, lookup: DataFrame, roles=ROLES,
                      key: str = "tconst", min_hot_rows: int = 100_000,
-                     salt_buckets: int = 32) -> DataFrame:
+                     rows_per_bucket: int = 50_000) -> DataFrame:
     """Replace the ','-joined person ids of each role column by person names.
 
     Ids are split, trimmed and looked up; an unknown id (or one whose name is
@@ -170,7 +170,7 @@ def resolve_id_lists(wide: DataFrame, lookup: DataFrame, roles=ROLES,
         .select(key, "role", F.posexplode(F.split("ids", ",", -1)).alias("pos", "raw"))
         .withColumn("nconst", unicode_trim("raw")))
     named = salted_left_join(exploded, lookup.select("nconst", "primaryName"), "nconst",
-                             min_hot_rows=min_hot_rows, salt_buckets=salt_buckets)
+                             min_hot_rows=min_hot_rows, rows_per_bucket=rows_per_bucket)
     named = named.withColumn("name", F.coalesce("primaryName", "nconst"))
     lists = (named.groupBy(key)
              .agg(*[F.collect_list(F.when(F.col("role") == r, F.struct("pos", "name"))).alias(r)

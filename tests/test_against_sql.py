@@ -82,3 +82,15 @@ def test_job_matches_sql(spark, folder, name):
     cols, got = spark_rows(job(spark, folder))
     want = duck_rows(duck(folder), sql, cols)
     assert got == want
+
+
+def test_salted_name_join_matches_sql(spark, folder):
+    """With a tiny threshold nearly every person is salted; the result must not change."""
+    from marquee.operators import catalog as cat
+    from marquee.plans.common import wide_catalog
+    from marquee.sources.tables import load
+    wide = wide_catalog(spark, folder).select("tconst", *cat.ROLES)
+    out = cat.resolve_id_lists(wide, cat.dedupe_lookup(load(spark, folder, "name_basics")),
+                               min_hot_rows=3, rows_per_bucket=2)
+    cols, got = spark_rows(out)
+    assert got == duck_rows(duck(folder), catalog_sql.RESOLVE_ID_LISTS_SQL, cols)

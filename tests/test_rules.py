@@ -69,7 +69,7 @@ def test_resolve_salts_hot_persons_exactly(spark):
                                  "tconst string, actor string, actress string, director string, producer string, writer string")
     names = spark.createDataFrame([("hot", "Popular", 1)] + [(f"n{i}", f"P{i}", 2) for i in range(n)],
                                   "nconst string, primaryName string, line_no long")
-    out = cat.resolve_id_lists(wide, cat.dedupe_lookup(names), min_hot_rows=10, salt_buckets=8)
+    out = cat.resolve_id_lists(wide, cat.dedupe_lookup(names), min_hot_rows=10, rows_per_bucket=50)
     got = {r["tconst"]: r["actor"] for r in out.collect()}
     assert len(got) == n and all(got[f"t{i}"] == ["Popular", f"P{i}"] for i in range(n))
 
