@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from marquee.operators import catalog as cat
 from marquee.operators import documents as docs
 from marquee.plans.common import materialize
