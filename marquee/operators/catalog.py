@@ -198,7 +198,6 @@ def select_rename(credits: DataFrame) -> DataFrame:
                           F.col("role").alias("actor_roles"))
 
 
-
 def _shown(c: str, dtype: str):
     from marquee.functions.text import short_number
     col = F.col(c)
