@@ -13,7 +13,9 @@ Two chained streams, both checkpointed:
    turn order, never arrival order; a resend of a processed or buffered turn
    is ignored.  No timeout is used: a processing-time timeout keeps an
    available-now query running no-data batches forever, and a conversation's
-   state may only be dropped once all its rows were seen.
+   state may only be dropped once all its rows were seen.  When the caller
+   declares the input complete, rows still waiting for a turn that never
+   came are finished by a batch fold over their conversations.
 """
 
 from __future__ import annotations
@@ -76,7 +78,14 @@ def _memory_fn():
 
 
 def stream_conversation_memory(spark: SparkSession, messages_dir: str, index: DataFrame | None,
-                               out_dir: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                               out_dir: str, checkpoint: str, files_per_trigger: int = 1,
+                               input_complete: bool = False) -> DataFrame:
+    """Run both streams over everything available; return the memory rows.
+
+    ``input_complete`` declares that no further messages will arrive: rows
+    still waiting for a missing earlier turn are then finished by a batch
+    fold over their conversations, in turn order.
+    """
     from marquee.plans import chat_jobs
 
     schema = spark.read.parquet(messages_dir).schema
@@ -107,4 +116,13 @@ def stream_conversation_memory(spark: SparkSession, messages_dir: str, index: Da
     run_available(mem.writeStream.outputMode("append")
                   .foreachBatch(lambda df, epoch: write_epoch(df, memory_root, epoch))
                   .option("checkpointLocation", os.path.join(checkpoint, "memory")))
-    return read_epochs(spark, memory_root, conv.MEMORY_SCHEMA)
+    memory = read_epochs(spark, memory_root, conv.MEMORY_SCHEMA)
+    if not input_complete:
+        return memory
+    inputs_all = read_epochs(spark, inputs_root, INPUTS).dropDuplicates(["conv_id", "turn"]) \
+        .where(F.col("content").isNotNull())
+    stuck = inputs_all.join(memory.select("conv_id", "turn"), ["conv_id", "turn"], "left_anti")
+    stuck_convs = stuck.select("conv_id").distinct()
+    redone = conv.conversation_memory(inputs_all.join(stuck_convs, "conv_id", "left_semi"))
+    finished = redone.join(stuck.select("conv_id", "turn"), ["conv_id", "turn"], "left_semi")
+    return memory.unionByName(finished)

@@ -83,3 +83,22 @@ def test_memory_stream_equals_batch_across_restart(spark, sf_small, tmp_path):
     want = chat_jobs.conversation_memory(spark, sf_small)
     assert rows(got) == rows(want)
     assert os.path.isdir(out_dir)
+
+
+def test_memory_stream_finishes_rows_behind_a_missing_turn(spark, sf_small, tmp_path):
+    msgs = load(spark, sf_small, "chat_messages")
+    first_conv = msgs.agg(F.min("conv_id")).first()[0]
+    # Made-up gap for the test: turn 2 of one conversation never arrives.
+    gapped = msgs.where(~((F.col("conv_id") == first_conv) & (F.col("turn") == 2)))
+    src = str(tmp_path / "messages")
+    gapped.coalesce(1).write.parquet(src)
+    index = chat_jobs.try_index(spark, sf_small)
+    got = stream_conversation_memory(spark, src, index, str(tmp_path / "mem"), str(tmp_path / "ck"),
+                                     input_complete=True)
+    q = chat_jobs.with_candidates(chat_jobs.retrieval(
+        chat_jobs.intent.detect_followup(chat_jobs.ans.guard_length(chat_jobs.intent.understand(
+            gapped.where((F.col("role") == "user") & F.col("content").isNotNull())
+            .dropDuplicates(["conv_id", "turn"]).select("conv_id", "turn", F.col("content").alias("question"))))),
+        index)[0])
+    want = conv.conversation_memory(chat_jobs.memory_rows(gapped, q))
+    assert rows(got) == rows(want)
