@@ -29,7 +29,7 @@ MARK = "▁"  # stands for a space inside pieces
 #: Segments of more characters are encoded one at a time, without padding.
 LONG = 48
 #: Distinct segments whose encodings a task remembers; it then starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # kinds of pieces in a model file
@@ -296,30 +296,39 @@ def _transducer(model) -> PieceTransducer:
     return _compiled[key]
 
 
-def _mapped(docs: DataFrame, model: bytes, source: str, target: str, kind: DataType, convert) -> DataFrame:
-    """``docs`` with column ``target`` made from ``source``; all other columns stay."""
+def _mapped(docs: DataFrame, model: bytes, source: str, made: dict[str, DataType], convert) -> DataFrame:
+    """``docs`` with the columns ``made`` that ``convert`` makes from ``source``; all others stay."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c != target]
+    kept = [c for c in docs.columns if c not in made]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.types.is_string(batch.column(source).type)
             for part in W.chunks(iter([batch]), source) if texts else [batch]:
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in kept), convert(_transducer(shared), part.column(source))],
-                    names=[*kept, target])
+                    [*(part.column(c) for c in kept), *convert(_transducer(shared), part.column(source))],
+                    names=[*kept, *made])
 
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add(target, kind)
+    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema
+    for name, kind in made.items():
+        schema = schema.add(name, kind)
     return docs.mapInArrow(run, schema)
 
 
-def encode(docs: DataFrame, model: bytes, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
+def encode(docs: DataFrame, model: bytes, text_col: str = "text", tokens_col: str = "tokens",
+           decoded_col: str | None = None) -> DataFrame:
     """Add the piece ids of each text as an array; ``model`` is the content of a model file.
 
-    An empty text has no pieces and a null text gets null.  Other columns are
-    kept; a column named like ``tokens_col`` is replaced.
+    An empty text has no pieces and a null text gets null.  With ``decoded_col``
+    the text that the ids spell is added too.  Other columns are kept; columns
+    named like the new ones are replaced.
     """
-    return _mapped(docs, model, text_col, tokens_col, ArrayType(IntegerType()), PieceTransducer.encode)
+    def convert(transducer: PieceTransducer, texts: pa.Array) -> list[pa.Array]:
+        tokens = transducer.encode(texts)
+        return [tokens, transducer.decode(tokens)] if decoded_col else [tokens]
+
+    made = {tokens_col: ArrayType(IntegerType())} | ({decoded_col: StringType()} if decoded_col else {})
+    return _mapped(docs, model, text_col, made, convert)
 
 
 def decode(docs: DataFrame, model: bytes, tokens_col: str = "tokens", text_col: str = "text") -> DataFrame:
@@ -328,7 +337,7 @@ def decode(docs: DataFrame, model: bytes, tokens_col: str = "tokens", text_col:
     Decoding an encoded text gives the text back, with the mark character of
     the model read as a space.
     """
-    return _mapped(docs, model, tokens_col, text_col, StringType(), PieceTransducer.decode)
+    return _mapped(docs, model, tokens_col, {text_col: StringType()}, lambda t, tokens: [t.decode(tokens)])
 
 
 def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
@@ -339,7 +348,6 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, with a digest of the text decoded from them."""
-    model = read_model()
-    tokens = encode(load(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
-    return decode(tokens, model).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
-                                        F.sha2("text", 256).alias("decoded_sha256"))
+    tokens = encode(load(spark, data_dir, "documents").select("doc_id", "text"), read_model(), decoded_col="decoded")
+    return tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
