@@ -6,7 +6,7 @@ each, in any common order, so only these prefixes are joined.  The order is
 rare-first, which keeps passages that many documents hold out of the prefixes.
 
 A first pass orders shingles by their rarest word and drops the documents that
-share no prefix shingle with any other.  For the rest, shingles are counted
+share too few of their leading shingles with others.  For the rest, shingles are counted
 exactly and joined rare-first.  Length, position and the spread of the shingles
 over hash ranges rule out most pairs before the sets are compared.
 
@@ -63,10 +63,14 @@ class Shingles:
         self.counts = np.bincount(self.doc, minlength=len(texts))
         self.first = np.concatenate([[0], np.cumsum(self.counts)])
 
-    def prefixes(self, similarity: int) -> np.ndarray:
-        """Mask over the shingles that a text's similar texts must share one of."""
-        needed = self.counts - -(-self.counts * similarity // 100) + 1
-        return np.arange(len(self.doc)) - self.first[self.doc] < needed[self.doc]
+    def leading(self, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+        """Mask over the shingles of twice each text's prefix, and how many of them a similar text leaves shared.
+
+        A similar text lacks at most one shingle less than the prefix has.
+        """
+        lacking = self.counts - -(-self.counts * similarity // 100)
+        size = np.minimum(2 * lacking + 2, self.counts)
+        return np.arange(len(self.doc)) - self.first[self.doc] < size[self.doc], size - lacking
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +95,30 @@ def common_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], found["count"].to_numpy()[order]
 
 
-def _prefix_rows(size: int, similarity: int, common):
+def _leading_rows(size: int, similarity: int, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
             own = Shingles(batch.column("text"), size, common.value)
-            first = own.prefixes(similarity)
-            yield W.settle(batch.column("id"), own.doc[first], own.hash[first], smallest=False)
+            first, needed = own.leading(similarity)
+            keys, rows, _, known = W.settle(batch.column("id"), own.doc[first], own.hash[first], smallest=False)
+            yield pa.RecordBatch.from_arrays([pa.array(W.signed(keys)), batch.column("id").take(pa.array(rows)),
+                                              pa.array(known), pa.array(needed[rows], pa.int32())],
+                                             names=["key", "id", "known", "needed"])
+    return run
+
+
+def _set_ids(own: Shingles) -> pa.Array:
+    """A hash of each text's set of shingles."""
+    total = np.concatenate([[0], np.cumsum(own.hash, dtype=np.uint64)]).astype(np.uint64)
+    return pa.array(W.signed(W.mix(total[own.first[1:]] - total[own.first[:-1]])))
+
+
+def _sizes(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.chunks(batches, "text"):
+            own = Shingles(batch.column("text"), size)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _set_ids(own), pa.array(own.counts)],
+                                             names=["id", "set_id", "n"])
     return run
 
 
@@ -106,24 +128,14 @@ def _sets(size: int):
             own = Shingles(batch.column("text"), size)
             spread = np.bincount(own.doc * RANGES + (own.hash >> np.uint64(61)).astype(np.int64),
                                  minlength=batch.num_rows * RANGES)
-            total = np.concatenate([[0], np.cumsum(own.hash, dtype=np.uint64)]).astype(np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(W.signed(W.mix(total[own.first[1:]] - total[own.first[:-1]]))),
-                 pa.array(own.counts),
+                [batch.column("id"), _set_ids(own), pa.array(own.counts),
                  pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * RANGES, pa.int32()), pa.array(spread)),
                  pa.ListArray.from_arrays(pa.array(own.first, pa.int32()), pa.array(W.signed(own.hash)))],
                 names=["id", "set_id", "n", "spread", "shingles"])
     return run
 
 
-def _sizes(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.chunks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(Shingles(batch.column("text"), size).counts)],
-                                             names=["id", "n_shingles"])
-    return run
-
-
 def _possible(a: str, b: str, similarity: int):
     """Whether two prefix rows of one shingle can belong to similar sets."""
     n, m, i, j = f"{a}.n", f"{b}.n", f"{a}.place", f"{b}.place"
@@ -161,23 +173,25 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     links and a null ``component_id``.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named = texts.where("id is not null")
     common = docs.sparkSession.sparkContext.broadcast(common_words(named.select("text")))
 
-    # documents that share a prefix shingle with another
-    group = F.expr("min(id) over (partition by key) < max(id) over (partition by key)")
-    near = (named.mapInArrow(_prefix_rows(size, similarity, common), f"key long, id {kind}, hash long, known boolean")
-            .withColumn("shared", group).where("known or shared").select("id").distinct())
-    sets = materialize(named.join(near, "id").repartition(parts, "id").mapInArrow(
-        _sets(size), f"id {kind}, set_id long, n long, spread array<long>, shingles array<long>"), "shingle-sets")
-
     # equal sets are represented by their smallest id
-    equal = sets.groupBy("set_id", "n").agg(F.min("id").alias("a"))
-    copies = sets.join(equal, ["set_id", "n"]).select("a", F.col("id").alias("b")).where("a < b")
-    own = materialize(sets.join(equal.select(F.col("a").alias("id"), "set_id", "n"), ["id", "set_id", "n"])
-                      .dropDuplicates(["id", "set_id"]), "distinct-sets")
+    sizes = materialize(texts.mapInArrow(_sizes(size), f"id {kind}, set_id long, n long"), "set-sizes")
+    filled = sizes.where("n > 0 and id is not null")
+    equal = filled.groupBy("set_id", "n").agg(F.min("id").alias("a"))
+    copies = filled.join(equal, ["set_id", "n"]).select("a", F.col("id").alias("b")).where("a < b")
+
+    # documents of which enough leading shingles also stand in another
+    group = F.expr("min(id) over (partition by key) < max(id) over (partition by key)")
+    near = (named.mapInArrow(_leading_rows(size, similarity, common), f"key long, id {kind}, known boolean, needed int")
+            .withColumn("shared", group).where("known or shared")
+            .groupBy("id").agg(F.count("*").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed")
+            .join(equal.select(F.col("a").alias("id")), "id", "left_semi").select("id"))
+    own = materialize(named.join(near, "id").mapInArrow(
+        _sets(size), f"id {kind}, set_id long, n long, spread array<long>, shingles array<long>")
+        .dropDuplicates(["id", "set_id"]), "shingle-sets")
 
     # rare-first prefixes; a shingle in one set only comes first and leads nowhere
     shingles = own.select("id", "set_id", "n", "spread", F.explode("shingles").alias("shingle"))
@@ -211,8 +225,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 
-    return (texts.mapInArrow(_sizes(size), f"id {kind}, n_shingles long").join(found, "id", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+    return (sizes.join(found, "id", "left")
+            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,21 @@ from marquee.sources.tables import load
 PERIOD, COVER = 7, (0, 1, 3)
 
 
+def _rows(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray, smallest: bool) -> pa.RecordBatch:
+    """Rows to group by ``key``; ``hash`` is null where it equals the key, which makes the shuffle smaller."""
+    keys, rows, hashes, known = W.settle(ids, rows, hashes, smallest)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(W.signed(keys)), ids.take(pa.array(rows)), pa.array(W.signed(hashes), mask=keys == hashes), pa.array(known)],
+        names=["key", "id", "hash", "known"])
+
+
 def _anchors(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
             found = W.find_words(batch.column("text"))
             at, hashes = found.ngrams(size)
             chosen = np.isin((at - found.first[found.doc[at]]) % PERIOD, COVER)
-            yield W.settle(batch.column("id"), found.doc[at[chosen]], hashes[chosen], smallest=False)
+            yield _rows(batch.column("id"), found.doc[at[chosen]], hashes[chosen], smallest=False)
     return run
 
 
@@ -51,7 +59,7 @@ def _windows(window: int, size: int):
             seen = np.concatenate([[0], np.cumsum(near)])
             at, hashes = found.ngrams(window)
             held = seen[at + window - size + 1] > seen[at]
-            yield W.settle(batch.column("id"), found.doc[at[held]], hashes[held], smallest=True)
+            yield _rows(batch.column("id"), found.doc[at[held]], hashes[held], smallest=True)
     return run
 
 
@@ -93,14 +101,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     anchors = named.mapInArrow(_anchors(size), rows)
     shared = (anchors.withColumn("least", F.min("id").over(group)).withColumn("most", F.max("id").over(group))
-              .where("known or least < most").groupBy("id").agg(F.collect_set("hash").alias("hashes")))
+              .where("known or least < most").groupBy("id").agg(F.collect_set(F.coalesce("hash", "key")).alias("hashes")))
     windows = dealt.join(shared, "id").mapInArrow(_windows(window, size), rows)
     gone = (windows.withColumn("least", F.min("id").over(group)).where("known or least < id")
-            .groupBy("id").agg(F.collect_set("hash").alias("hashes")))
+            .groupBy("id").agg(F.collect_set(F.coalesce("hash", "key")).alias("hashes")))
     nameless = texts.where("id is null").withColumn("hashes", F.lit(None).cast("array<long>"))
-    return (dealt.join(gone, "id", "left").unionByName(nameless)
-            .mapInArrow(_remove(window), f"id {kind}, n_words long, n_removed long, text string")
-            .withColumnRenamed("id", id_col))
+    out = f"id {kind}, n_words long, n_removed long, text string"
+    return (dealt.join(gone, "id", "left").mapInArrow(_remove(window), out)
+            .unionByName(nameless.mapInArrow(_remove(window), out)).withColumnRenamed("id", id_col))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

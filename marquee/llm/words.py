@@ -189,8 +189,9 @@ def list_column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarra
     return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), lengths)
 
 
-def settle(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray, smallest: bool) -> pa.RecordBatch:
-    """Rows to group by hash, after settling what this chunk alone can tell.
+def settle(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray,
+           smallest: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Key, text number, hash and ``known`` of rows to group by hash, after settling what this chunk can tell.
 
     A hash held by several ids of the chunk is represented by its smallest id;
     the others are known to be shared and get a key of their own, so that they
@@ -209,9 +210,7 @@ def settle(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray, smallest: bool)
     if not smallest:
         known[:-1] |= ~new_hash[1:]
     keys = np.where(new_hash, hashes, mix(hashes + rows.astype(np.uint64) + np.uint64(1)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(signed(keys)), ids.take(pa.array(rows)), pa.array(signed(hashes)), pa.array(known)],
-        names=["key", "id", "hash", "known"])
+    return keys, rows, hashes, known
 
 
 def other_columns(docs: DataFrame, *made: str) -> list[str]:
