@@ -34,6 +34,8 @@ from marquee.sources.tables import load
 COMMON = 1 << 17
 #: Ranges of hash values over which the spread of a set is counted.
 RANGES = 8
+#: Bits that the first pass leaves unused in hashes, for a smaller shuffle; a false match only keeps a document.
+UNUSED = 16
 
 
 class Shingles:
@@ -63,14 +65,10 @@ class Shingles:
         self.counts = np.bincount(self.doc, minlength=len(texts))
         self.first = np.concatenate([[0], np.cumsum(self.counts)])
 
-    def leading(self, similarity: int) -> tuple[np.ndarray, np.ndarray]:
-        """Mask over the shingles of twice each text's prefix, and how many of them a similar text leaves shared.
-
-        A similar text lacks at most one shingle less than the prefix has.
-        """
+    def leading(self, similarity: int) -> np.ndarray:
+        """Mask over the first shingles of each text, half as many again as its prefix."""
         lacking = self.counts - -(-self.counts * similarity // 100)
-        size = np.minimum(2 * lacking + 2, self.counts)
-        return np.arange(len(self.doc)) - self.first[self.doc] < size[self.doc], size - lacking
+        return np.arange(len(self.doc)) - self.first[self.doc] < (lacking + lacking // 2 + 1)[self.doc]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +97,11 @@ def _leading_rows(size: int, similarity: int, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
             own = Shingles(batch.column("text"), size, common.value)
-            first, needed = own.leading(similarity)
-            keys, rows, _, known = W.settle(batch.column("id"), own.doc[first], own.hash[first], smallest=False)
+            first = own.leading(similarity)
+            keys, rows, _, known = W.settle(batch.column("id"), own.doc[first], own.hash[first] >> np.uint64(UNUSED),
+                                            smallest=False, unused_bits=UNUSED)
             yield pa.RecordBatch.from_arrays([pa.array(W.signed(keys)), batch.column("id").take(pa.array(rows)),
-                                              pa.array(known), pa.array(needed[rows], pa.int32())],
-                                             names=["key", "id", "known", "needed"])
+                                              pa.array(known)], names=["key", "id", "known"])
     return run
 
 
@@ -183,21 +181,21 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     equal = filled.groupBy("set_id", "n").agg(F.min("id").alias("a"))
     copies = filled.join(equal, ["set_id", "n"]).select("a", F.col("id").alias("b")).where("a < b")
 
-    # documents of which enough leading shingles also stand in another
+    # A similar text lacks fewer shingles than the prefix has, so it shares the rest of the leading ones.
     group = F.expr("min(id) over (partition by key) < max(id) over (partition by key)")
-    near = (named.mapInArrow(_leading_rows(size, similarity, common), f"key long, id {kind}, known boolean, needed int")
-            .withColumn("shared", group).where("known or shared")
-            .groupBy("id").agg(F.count("*").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed")
-            .join(equal.select(F.col("a").alias("id")), "id", "left_semi").select("id"))
+    lacking = f"n - ceil({similarity} * n / 100)"
+    near = (named.mapInArrow(_leading_rows(size, similarity, common), f"key long, id {kind}, known boolean")
+            .withColumn("shared", group).where("known or shared").groupBy("id").agg(F.count("*").alias("shared"))
+            .join(filled.join(equal.select(F.col("a").alias("id"), "set_id", "n"), ["id", "set_id", "n"]), "id")
+            .where(f"shared >= least(n - ({lacking}), floor(({lacking}) / 2) + 1)").select("id").distinct())
     own = materialize(named.join(near, "id").mapInArrow(
-        _sets(size), f"id {kind}, set_id long, n long, spread array<long>, shingles array<long>")
-        .dropDuplicates(["id", "set_id"]), "shingle-sets")
+        _sets(size), f"id {kind}, set_id long, n long, spread array<long>, shingles array<long>"), "shingle-sets")
 
     # rare-first prefixes; a shingle in one set only comes first and leads nowhere
     shingles = own.select("id", "set_id", "n", "spread", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").count().where("count > 1")
     ordered = (shingles.select("id", "set_id", "shingle").join(counts, "shingle").groupBy("id", "set_id")
-               .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("order"))
+               .agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("order"))
                .join(own.select("id", "set_id", "n", "spread"), ["id", "set_id"]))
     length = F.expr(f"cast(n - ceil({similarity} * n / 100) + 1 - (n - size(order)) as int)")
     prefixes = materialize(
@@ -221,9 +219,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     apart = materialize(placed.join(split.select("shingle"), "shingle"), "apart")
     rest = _pairs(apart.alias("x").join(apart.alias("y"), "shingle")
                   .where("x.component < y.component"), similarity).join(first, ["a", "b"], "left_anti")
-    more = materialize(_verified(rest, own, similarity), "links")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    rest = materialize(rest, "pairs")
+    if not rest.isEmpty():
+        found = connected_components(links.unionByName(_verified(rest, own, similarity)))
 
     return (sizes.join(found, "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))

@@ -28,11 +28,13 @@ from marquee.sources.tables import load
 
 #: Word positions modulo 7; every difference modulo 7 occurs between two of them.
 PERIOD, COVER = 7, (0, 1, 3)
+#: Bits that anchor hashes leave unused, for a smaller shuffle; a false match only costs a closer look.
+UNUSED = 16
 
 
 def _rows(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray, smallest: bool) -> pa.RecordBatch:
     """Rows to group by ``key``; ``hash`` is null where it equals the key, which makes the shuffle smaller."""
-    keys, rows, hashes, known = W.settle(ids, rows, hashes, smallest)
+    keys, rows, hashes, known = W.settle(ids, rows, hashes, smallest, 0 if smallest else UNUSED)
     return pa.RecordBatch.from_arrays(
         [pa.array(W.signed(keys)), ids.take(pa.array(rows)), pa.array(W.signed(hashes), mask=keys == hashes), pa.array(known)],
         names=["key", "id", "hash", "known"])
@@ -44,7 +46,7 @@ def _anchors(size: int):
             found = W.find_words(batch.column("text"))
             at, hashes = found.ngrams(size)
             chosen = np.isin((at - found.first[found.doc[at]]) % PERIOD, COVER)
-            yield _rows(batch.column("id"), found.doc[at[chosen]], hashes[chosen], smallest=False)
+            yield _rows(batch.column("id"), found.doc[at[chosen]], hashes[chosen] >> np.uint64(UNUSED), smallest=False)
     return run
 
 
@@ -55,7 +57,7 @@ def _windows(window: int, size: int):
             at, hashes = found.ngrams(size)
             shared = np.unique(W.list_column(batch, "hashes")[0].view(np.uint64))
             near = np.zeros(len(found.hash) + 1, bool)
-            near[at] = np.isin(hashes, shared) & np.isin((at - found.first[found.doc[at]]) % PERIOD, COVER)
+            near[at] = np.isin(hashes >> np.uint64(UNUSED), shared) & np.isin((at - found.first[found.doc[at]]) % PERIOD, COVER)
             seen = np.concatenate([[0], np.cumsum(near)])
             at, hashes = found.ngrams(window)
             held = seen[at + window - size + 1] > seen[at]

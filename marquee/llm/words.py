@@ -190,13 +190,13 @@ def list_column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarra
 
 
 def settle(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray,
-           smallest: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+           smallest: bool, unused_bits: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Key, text number, hash and ``known`` of rows to group by hash, after settling what this chunk can tell.
 
     A hash held by several ids of the chunk is represented by its smallest id;
     the others are known to be shared and get a key of their own, so that they
     add nothing to a hot group.  With ``smallest`` the representative itself is
-    not yet settled, else it is.
+    not yet settled, else it is.  Hashes may leave their highest bits unused.
     """
     order = ids.to_pandas().rank(method="dense").fillna(0).to_numpy(np.int64)[rows]
     by = np.lexsort((order, hashes))
@@ -209,7 +209,7 @@ def settle(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray,
     known = ~new_hash
     if not smallest:
         known[:-1] |= ~new_hash[1:]
-    keys = np.where(new_hash, hashes, mix(hashes + rows.astype(np.uint64) + np.uint64(1)))
+    keys = np.where(new_hash, hashes, mix(hashes + rows.astype(np.uint64) + np.uint64(1)) >> np.uint64(unused_bits))
     return keys, rows, hashes, known
 
 
