@@ -138,10 +138,17 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def fit_on_tables(docs: DataFrame, labels: DataFrame) -> Voters:
-    """Learn ``quality`` from the documents that aren't held out."""
+def fit_on_tables(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Voters:
+    """Learn ``quality`` from at most ``sample_rows`` labelled documents that aren't held out.
+
+    The sample is drawn from the labels, by a hash of the id, so it is small
+    enough to be broadcast to the documents.
+    """
     known = labels.where(~held_out()).select("doc_id", "quality")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"), "text", "quality")
+    picked = [known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows // 2)
+              for label in (0, 1)]
+    return fit(docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id"),
+               "text", "quality", sample_rows=sample_rows)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
