@@ -29,7 +29,7 @@ MARK = "▁"  # stands for a space inside pieces
 #: Segments of more characters are encoded one at a time, without padding.
 LONG = 48
 #: Distinct segments whose encodings a task remembers; it then starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # kinds of pieces in a model file

@@ -107,9 +107,10 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, latent: int = LATENT
                                              names=["label", "row"])
 
     table = picked[0].unionByName(picked[1]).mapInArrow(run, "label int, row binary").toArrow()
-    found = np.frombuffer(b"".join(table["row"].to_pylist()), np.float32).reshape(table.num_rows, -1)
+    found = np.frombuffer(b"".join(table["row"].to_pylist()), np.float32)
     voters = Voters(np.empty((0, 0)), np.empty((0, 0)), table["label"].to_numpy().astype(np.float64), neighbours)
     if len(found):
+        found = found.reshape(table.num_rows, -1)
         voters.basis = np.linalg.svd(found, full_matrices=False)[2][:latent].T.astype(np.float32)
         voters.vectors = voters.latent(found)
     return voters
