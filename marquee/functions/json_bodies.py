@@ -31,8 +31,14 @@ def _is_type(v: Column, path: str, type_prefix: str) -> Column:
 
 
 def parsed_body(body: str | Column) -> Column:
-    """The body as a VARIANT; null for anything that is not valid JSON."""
-    return F.try_parse_json(_c(body))
+    """The body as a VARIANT; null for anything that is not one JSON value.
+
+    The parser stops behind the first value.  A mark put behind the body inside
+    an array is the second of two elements only if nothing else follows the value.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit(',"end"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def details_ok(v: str | Column) -> Column:

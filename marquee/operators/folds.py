@@ -39,11 +39,11 @@ def sorted_fold(df: DataFrame, keys: list[str], order: list[str], init: Callable
                 state, emitted = step(state, row)
                 buf.extend(emitted)
             if len(buf) >= 4096:
-                yield pd.DataFrame(buf, columns=out_cols)
+                yield pd.DataFrame(buf, columns=out_cols, dtype=object)
                 buf = []
         if current is not None and finish:
             buf.extend(finish(current, state))
-        yield pd.DataFrame(buf, columns=out_cols)
+        yield pd.DataFrame(buf, columns=out_cols, dtype=object)
 
     return (df.repartition(*keys).sortWithinPartitions(*keys, *order)
             .mapInPandas(run, schema))

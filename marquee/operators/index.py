@@ -87,7 +87,7 @@ def embedding_text(typed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def vector_reject_reason(embedding: str = "embedding", dim: int = DEFAULT_DIM):
     v = F.col(embedding)
-    finite = F.forall(v, lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     nonzero = F.exists(v, lambda x: x != 0)
     return (F.when(v.isNull(), F.lit("null"))
             .when(F.size(v) != dim, F.lit("dimension"))

@@ -131,12 +131,18 @@ def rank_candidates(cands: DataFrame, query_keys, k: int | str, rank_col: str =
     return ranked.where(F.col(rank_col) <= limit)
 
 
+def largest_k(queries: DataFrame, k: int | str) -> int:
+    """How many candidates a tile must keep: ``k``, or the largest value of the column it names."""
+    return k if isinstance(k, int) else queries.agg(F.max(k)).first()[0] or 1
+
+
 def cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | str = 12,
-                max_k: int = 12, query_vec: str = "qvec", **tiles) -> DataFrame:
+                max_k: int | None = None, query_vec: str = "qvec", **tiles) -> DataFrame:
     """Exact top-k titles per query by cosine similarity, ranks from 1.
 
     A query vector of zeros matches nothing and gives no rows.
     """
+    max_k = max_k or largest_k(queries, k)
     cands = tiled_topk(queries, index, max_k, query_keys, query_vec=query_vec, **tiles)
     if isinstance(k, str):
         cands = cands.join(queries.select(*query_keys, k), list(query_keys))
@@ -243,7 +249,7 @@ def train_lists(index: DataFrame, nlist: int, iterations: int = 6, seed: int = 1
 
 
 def ivf_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | str = 12,
-                    max_k: int = 12, query_vec: str = "qvec", nlist: int | None = None,
+                    max_k: int | None = None, query_vec: str = "qvec", nlist: int | None = None,
                     nprobe: int | None = None, **tiles) -> DataFrame:
     """Approximate top-k by cosine over the ``nprobe`` nearest inverted lists.
 
@@ -251,6 +257,7 @@ def ivf_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | s
     candidate set is approximate.
     """
     spark = index.sparkSession
+    max_k = max_k or largest_k(queries, k)
     n = index.count()
     if n == 0:
         return cosine_topk(queries, index, query_keys, k, max_k, query_vec, **tiles)
@@ -307,7 +314,7 @@ def _exact_scores(query_keys, query_vec: str):
 
 
 def quantized_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | str = 12,
-                          max_k: int = 12, query_vec: str = "qvec", oversample: int = 2, **tiles) -> DataFrame:
+                          max_k: int | None = None, query_vec: str = "qvec", oversample: int = 2, **tiles) -> DataFrame:
     """Approximate top-k: rank on int8-quantised vectors, re-rank exactly.
 
     The all-pairs scan ships and multiplies 1-byte codes instead of 4-byte
@@ -316,6 +323,7 @@ def quantized_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: i
     reported score is the exact cosine of its pair.
     """
     keys = list(query_keys)
+    max_k = max_k or largest_k(queries, k)
     codes = quantize_int8(index)
     cands = tiled_topk(queries, codes, oversample * max_k, keys, query_vec=query_vec,
                        item_vec="codes", item_scale="scale", **tiles)
@@ -331,7 +339,7 @@ def quantized_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: i
 
 
 def approx_cosine_topk(queries: DataFrame, index: DataFrame, query_keys, k: int | str = 12,
-                       max_k: int = 12, query_vec: str = "qvec", method: str = "quantized", **opts) -> DataFrame:
+                       max_k: int | None = None, query_vec: str = "qvec", method: str = "quantized", **opts) -> DataFrame:
     """Approximate top-k by cosine: ``quantized`` (default) or inverted ``ivf`` lists.
 
     Inverted lists prune the most work but route well only when questions and

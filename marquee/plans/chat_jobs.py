@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +31,13 @@ def question_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return intent.detect_followup(q)
 
 
-def try_index(spark: SparkSession, data_dir: str):
-    """The current index, or None when the index table cannot be read."""
+def try_index(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The current index, read whole and written once; None if its table is missing or damaged."""
     try:
-        index = current_index(spark, data_dir)
-        index.schema
-        return index
-    except Exception:
+        return materialize(current_index(spark, data_dir), "index")
+    except (AnalysisException, Py4JJavaError) as error:
+        if not re.search("PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|CANNOT_READ_FILE|not a Parquet file", str(error)):
+            raise
         return None
 
 

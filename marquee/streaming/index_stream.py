@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.functions.embed import Encoder
 from marquee.operators import index as idx
 from marquee.sources.tables import persist_and_reload
-from marquee.streaming.epochs import parquet_stream, read_epochs, run_available, write_epoch
+from marquee.streaming.epochs import epoch_finished, parquet_stream, read_epochs, run_available, write_epoch
 
 NEW_ROWS = "id string, text string, embedding array<float>"
 REJECTS = "tconst string, column string"
@@ -36,6 +36,8 @@ def stream_incremental_index(spark: SparkSession, catalog_dir: str, index: DataF
     rejects_root = os.path.join(out_dir, "rejects")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        if epoch_finished(spark, new_root, epoch_id):
+            return
         typed, rejects = idx.typed_metadata_with_rejects(batch)
         write_epoch(rejects, rejects_root, epoch_id)
         earlier = read_epochs(spark, new_root, NEW_ROWS, before=epoch_id).select("id")
