@@ -6,9 +6,11 @@ each, in any common order, so only these prefixes are joined.  The order is
 rare-first, which keeps passages that many documents hold out of the prefixes.
 
 A first pass orders shingles by their rarest word and drops the documents that
-share too few of their leading shingles with others.  For the rest, shingles are counted
-exactly and joined rare-first.  Length, position and the spread of the shingles
-over hash ranges rule out most pairs before the sets are compared.
+share too few of their leading shingles with others.  The rest are joined in the
+same order, but with shingles that many sets hold last and by their exact count.
+Only those few have to be sent back to their documents.  Length, position and the
+spread of the shingles over hash ranges rule out most pairs before the sets are
+compared.
 
 In a group of many near copies every document would meet every other.  Each is
 first compared with one member per prefix shingle.  Only documents that these
@@ -32,8 +34,10 @@ from marquee.sources.tables import load
 
 #: A word is common if it makes up this part of all words, so there are at most so many common words.
 COMMON = 1 << 17
-#: Ranges of hash values over which the spread of a set is counted.
-RANGES = 8
+#: Sets that hold a frequent shingle, at least.
+FREQUENT = 16
+#: A set's spread: for 64 times as many hash ranges, a bit that is set if it has an odd number of shingles there.
+SPREAD = 8
 #: Bits that the first pass leaves unused in hashes, for a smaller shuffle; a false match only keeps a document.
 UNUSED = 16
 
@@ -120,34 +124,36 @@ def _sizes(size: int):
     return run
 
 
-def _sets(size: int):
+def _sets(size: int, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
-            own = Shingles(batch.column("text"), size)
-            spread = np.bincount(own.doc * RANGES + (own.hash >> np.uint64(61)).astype(np.int64),
-                                 minlength=batch.num_rows * RANGES)
+            own = Shingles(batch.column("text"), size, common.value)
+            ranges = (own.hash % np.uint64(64 * SPREAD)).astype(np.int64)
+            odd = np.bincount(own.doc * 64 * SPREAD + ranges, minlength=batch.num_rows * 64 * SPREAD) % 2
+            spread = np.packbits(odd.astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), _set_ids(own), pa.array(own.counts),
-                 pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * RANGES, pa.int32()), pa.array(spread)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * SPREAD, pa.int32()), pa.array(spread)),
                  pa.ListArray.from_arrays(pa.array(own.first, pa.int32()), pa.array(W.signed(own.hash)))],
                 names=["id", "set_id", "n", "spread", "shingles"])
     return run
 
 
-def _possible(a: str, b: str, similarity: int):
-    """Whether two prefix rows of one shingle can belong to similar sets."""
-    n, m, i, j = f"{a}.n", f"{b}.n", f"{a}.place", f"{b}.place"
-    needed = f"{similarity} * ({n} + {m})"  # (100 + similarity) * shared >= similarity * (n + m)
-    by_place = f"least({i}, {j}) + 1 + least({n} - {i}, {m} - {j}) - 1"
-    by_spread = f"aggregate(zip_with({a}.spread, {b}.spread, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)"
-    return F.expr(f"100 * least({n}, {m}) >= {similarity} * greatest({n}, {m}) "
-                  f"and {100 + similarity} * ({by_place}) >= {needed} and {100 + similarity} * {by_spread} >= {needed}")
+def _by_place(similarity: int):
+    """Whether two prefix rows ``x`` and ``y`` of one shingle can belong to similar sets, by length and position."""
+    return F.expr(f"100 * least(x.n, y.n) >= {similarity} * greatest(x.n, y.n) and {100 + similarity} * "
+                  f"(least(x.place, y.place) + least(x.n - x.place, y.n - y.place)) >= {similarity} * (x.n + y.n)")
+
 
+def _by_spread(similarity: int):
+    """Whether sets ``x`` and ``y`` can be similar: ranges with a different parity hold a shingle of one set only."""
+    apart = " + ".join(f"bit_count(x.spread[{k}] ^ y.spread[{k}])" for k in range(SPREAD))
+    return F.expr(f"{100 + similarity} * (x.n + y.n - ({apart})) >= {2 * similarity} * (x.n + y.n)")
 
-def _pairs(rows: DataFrame, similarity: int) -> DataFrame:
+
+def _pairs(rows: DataFrame) -> DataFrame:
     """Each pair of ids once."""
-    return (rows.where(_possible("x", "y", similarity))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    return rows.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -158,6 +164,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             .where((100 + similarity) * shared >= similarity * (F.size("a_set") + F.size("b_set"))).select("a", "b"))
 
 
+def _prefixes(sets: DataFrame, similarity: int) -> DataFrame:
+    """The first shingles of each set, so many that similar sets share one, with their places."""
+    shingles = sets.select("id", "set_id", F.explode("shingles").alias("shingle"))
+    frequent = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("count")).where(F.col("count") >= FREQUENT),
+                           "frequent-shingles")
+    last = (shingles.join(frequent, "shingle").groupBy("id", "set_id")
+            .agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).getField("shingle").alias("last")))
+    ordered = F.when(F.col("last").isNull(), F.col("shingles")).otherwise(
+        F.concat(F.array_except("shingles", "last"), "last"))
+    length = F.expr(f"cast(n - ceil({similarity} * n / 100) + 1 as int)")
+    return (sets.join(last, ["id", "set_id"], "left")
+            .select("id", "n", F.posexplode(F.slice(ordered, F.lit(1), length)).alias("place", "shingle")))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                 similarity: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``similarity`` percent.
@@ -189,26 +209,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .join(filled.join(equal.select(F.col("a").alias("id"), "set_id", "n"), ["id", "set_id", "n"]), "id")
             .where(f"shared >= least(n - ({lacking}), floor(({lacking}) / 2) + 1)").select("id").distinct())
     own = materialize(named.join(near, "id").mapInArrow(
-        _sets(size), f"id {kind}, set_id long, n long, spread array<long>, shingles array<long>"), "shingle-sets")
-
-    # rare-first prefixes; a shingle in one set only comes first and leads nowhere
-    shingles = own.select("id", "set_id", "n", "spread", F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").count().where("count > 1")
-    ordered = (shingles.select("id", "set_id", "shingle").join(counts, "shingle").groupBy("id", "set_id")
-               .agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("order"))
-               .join(own.select("id", "set_id", "n", "spread"), ["id", "set_id"]))
-    length = F.expr(f"cast(n - ceil({similarity} * n / 100) + 1 - (n - size(order)) as int)")
-    prefixes = materialize(
-        ordered.where(length > 0)
-        .select("id", "n", "spread", (F.col("n") - F.size("order")).alias("alone"),
-                F.posexplode(F.slice("order", F.lit(1), length)).alias("at", "item"))
-        .select("id", "n", "spread", (F.col("alone") + F.col("at")).alias("place"), F.col("item.shingle").alias("shingle")),
-        "prefixes")
+        _sets(size, common), f"id {kind}, set_id long, n long, spread array<long>, shingles array<long>"), "shingle-sets")
+    spreads = own.select("id", "n", "spread")
+    prefixes = materialize(_prefixes(own, similarity), "prefixes")
 
     # one member of each shingle's group meets all others
-    chosen = prefixes.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "spread", "place"),
-                                                      F.xxhash64("id", "shingle")).alias("y"))
-    first = materialize(_pairs(prefixes.alias("x").join(chosen, "shingle").where("x.id <> y.id"), similarity), "pairs")
+    chosen = (prefixes.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "place"), F.xxhash64("id", "shingle")).alias("y"),
+                                              F.count("*").alias("members")).where("members > 1").select("shingle", "y.*"))
+    first = _pairs(prefixes.alias("x").join(chosen.alias("y"), "shingle").where("x.id <> y.id").where(_by_place(similarity)))
+    first = materialize(first.join(spreads.alias("x"), F.col("a") == F.col("x.id"))
+                        .join(spreads.alias("y"), F.col("b") == F.col("y.id"))
+                        .where(_by_spread(similarity)).select("a", "b").distinct(), "pairs")
     links = materialize(copies.unionByName(_verified(first, own, similarity)), "links")
     found = connected_components(links)
 
@@ -216,9 +227,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = (prefixes.join(found, "id", "left")
               .withColumn("component", F.coalesce("component_id", "id")).drop("component_id"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = materialize(placed.join(split.select("shingle"), "shingle"), "apart")
-    rest = _pairs(apart.alias("x").join(apart.alias("y"), "shingle")
-                  .where("x.component < y.component"), similarity).join(first, ["a", "b"], "left_anti")
+    apart = materialize(placed.join(split.select("shingle"), "shingle").join(spreads, ["id", "n"]), "apart")
+    rest = _pairs(apart.alias("x").join(apart.alias("y"), "shingle").where("x.component < y.component")
+                  .where(_by_place(similarity)).where(_by_spread(similarity))).join(first, ["a", "b"], "left_anti")
     rest = materialize(rest, "pairs")
     if not rest.isEmpty():
         found = connected_components(links.unionByName(_verified(rest, own, similarity)))
