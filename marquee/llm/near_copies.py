@@ -166,15 +166,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 def _prefixes(sets: DataFrame, similarity: int) -> DataFrame:
     """The first shingles of each set, so many that similar sets share one, with their places."""
-    shingles = sets.select("id", "set_id", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     frequent = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("count")).where(F.col("count") >= FREQUENT),
                            "frequent-shingles")
-    last = (shingles.join(frequent, "shingle").groupBy("id", "set_id")
+    last = (shingles.join(frequent, "shingle").groupBy("id")
             .agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).getField("shingle").alias("last")))
     ordered = F.when(F.col("last").isNull(), F.col("shingles")).otherwise(
-        F.concat(F.array_except("shingles", "last"), "last"))
+        F.concat(F.array_except("shingles", "last"), F.array_intersect("last", "shingles")))  # rows may share an id
     length = F.expr(f"cast(n - ceil({similarity} * n / 100) + 1 as int)")
-    return (sets.join(last, ["id", "set_id"], "left")
+    return (sets.join(last, "id", "left")
             .select("id", "n", F.posexplode(F.slice(ordered, F.lit(1), length)).alias("place", "shingle")))
 
 
