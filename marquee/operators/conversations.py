@@ -7,8 +7,6 @@ row exactly, so ``(conv_id, turn)`` identifies a message.  Session changes are
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,21 +47,30 @@ def requested_name(name):
     return F.when(name.isNull() | (name == ""), F.lit(DEFAULT_SESSION_NAME)).otherwise(name)
 
 
-def _free_name(requested: str, taken) -> str:
-    if requested not in taken:
-        return requested
-    n = 1
-    while f"{requested}_{n}" in taken:
-        n += 1
-    return f"{requested}_{n}"
-
-
-_SUFFIX = re.compile(r"(_[0-9]+)+$")
+class _Names:
+    """Names in use; for each name, every suffix below ``free_from`` is in use too."""
 
-
-def name_root(name: str) -> str:
-    """The name without trailing '_<digits>' suffixes: names that can collide share it."""
-    return _SUFFIX.sub("", name)
+    def __init__(self):
+        self.used: set[str] = set()
+        self.free_from: dict[str, int] = {}
+
+    def take(self, requested: str) -> str:
+        """Reserve the name, or else the name with the smallest free suffix."""
+        name = requested
+        if name in self.used:
+            n = self.free_from.get(requested, 1)
+            while f"{requested}_{n}" in self.used:
+                n += 1
+            self.free_from[requested] = n + 1
+            name = f"{requested}_{n}"
+        self.used.add(name)
+        return name
+
+    def release(self, name: str) -> None:
+        self.used.discard(name)
+        stem, _, suffix = name.rpartition("_")
+        if stem in self.free_from and suffix.isdecimal():
+            self.free_from[stem] = max(1, min(self.free_from[stem], int(suffix)))
 
 
 def unique_session_names(events: DataFrame) -> DataFrame:
@@ -77,13 +84,11 @@ def unique_session_names(events: DataFrame) -> DataFrame:
             .select("event_id", "owner", "conv_id", requested_name(F.col("name")).alias("requested")))
     adds = adds.withColumn("root", F.regexp_replace("requested", r"(_[0-9]+)+$", ""))
 
-    def step(taken, row):
-        name = _free_name(row["requested"], taken)
-        taken.add(name)
-        return taken, [{"event_id": row["event_id"], "owner": row["owner"],
-                        "conv_id": row["conv_id"], "name": name}]
+    def step(names, row):
+        return names, [{"event_id": row["event_id"], "owner": row["owner"],
+                        "conv_id": row["conv_id"], "name": names.take(row["requested"])}]
 
-    return sorted_fold(adds, ["owner", "root"], ["event_id"], set, step,
+    return sorted_fold(adds, ["owner", "root"], ["event_id"], _Names, step,
                        "event_id bigint, owner string, conv_id bigint, name string")
 
 
@@ -92,7 +97,7 @@ class _Sessions:
 
     def __init__(self):
         self.live: dict = {}
-        self.names: dict = {}
+        self.names = _Names()
 
 
 def _session_step(apply_deletes: bool):
@@ -101,24 +106,16 @@ def _session_step(apply_deletes: bool):
         if action == "add":
             if conv not in s.live:
                 req = name if isinstance(name, str) and name != "" else DEFAULT_SESSION_NAME
-                final = _free_name(req, s.names)
-                s.live[conv] = [final, row["event_id"]]
-                s.names[final] = s.names.get(final, 0) + 1
+                s.live[conv] = [s.names.take(req), row["event_id"]]
         elif action == "rename":
             if conv in s.live and isinstance(name, str) and name != "":
                 cur = s.live[conv][0]
-                if name != cur and name not in s.names:
-                    s.names[cur] -= 1
-                    if s.names[cur] == 0:
-                        del s.names[cur]
-                    s.live[conv][0] = name
-                    s.names[name] = 1
+                if name != cur and name not in s.names.used:
+                    s.names.release(cur)
+                    s.live[conv][0] = s.names.take(name)
         elif action == "delete" and apply_deletes:
             if conv in s.live:
-                cur = s.live.pop(conv)[0]
-                s.names[cur] -= 1
-                if s.names[cur] == 0:
-                    del s.names[cur]
+                s.names.release(s.live.pop(conv)[0])
         return s, []
     return step
 

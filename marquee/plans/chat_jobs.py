@@ -42,10 +42,15 @@ def try_index(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 
 def search_hits(q: DataFrame, index: DataFrame, approximate: bool = False, **opts) -> dict:
-    """Top-k, score filter, de-duplication and caps for the questions in ``q``."""
-    qv = q.select(*KEYS, "k", hash_embed("search_text").alias("qvec"))
+    """Top-k, score filter, de-duplication and caps for the questions in ``q``.
+
+    Each distinct text is searched once, for the most hits that any of its questions wants.
+    """
+    texts = q.where("search_text is not null").groupBy("search_text").agg(F.max("k").alias("k"))
     find = search.approx_cosine_topk if approximate else search.cosine_topk
-    top = find(qv, index, KEYS, k="k", query_vec="qvec", **opts)
+    by_text = find(texts.withColumn("qvec", hash_embed("search_text")), index, ["search_text"], k="k", query_vec="qvec", **opts)
+    top = (q.select(*KEYS, "search_text", "k").join(by_text, "search_text").where("rank <= k")
+           .select(*KEYS, "rank", "id", "score"))
     filtered = search.filter_score(top)
     deduped = search.dedupe_hits(filtered, KEYS)
     capped = search.cap_hits(deduped, q, KEYS)
