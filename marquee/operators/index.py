@@ -131,9 +131,12 @@ def anti_join_indexed(catalog: DataFrame, index: DataFrame, key: str = "tconst")
 
 def new_index_rows(typed: DataFrame, catalog: DataFrame, index: DataFrame,
                    encoder: Encoder | None = None, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Embed only titles not yet indexed: the anti join runs before the encoder."""
+    """Embed only titles not yet indexed: the anti join runs before the encoder.
+
+    A title that landed more than once gives one row, with the greatest of its texts.
+    """
     fresh = anti_join_indexed(typed, index)
-    texts = embedding_text(fresh, catalog)
+    texts = embedding_text(fresh, catalog).groupBy("tconst").agg(F.max("text").alias("text"))
     return texts.select(F.col("tconst").alias("id"), "text",
                         embed("text", encoder, dim).alias("embedding"))
 

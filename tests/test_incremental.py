@@ -26,6 +26,14 @@ def test_second_incremental_load_adds_nothing(spark, sf_small, tmp_path):
     assert second["snapshot"].count() == first["snapshot"].count()
 
 
+def test_title_landed_twice_is_indexed_once(spark, sf_small):
+    catalog = described_catalog(spark, sf_small).limit(20)
+    twice = catalog.unionByName(catalog)
+    none = current_index(spark, sf_small).limit(0)
+    once = idx.new_index_rows(idx.typed_metadata(catalog), catalog, none)
+    assert rows(idx.new_index_rows(idx.typed_metadata(twice), twice, none), "id") == rows(once, "id")
+
+
 def test_upsert_merge_is_idempotent(spark, sf_small):
     log = load(spark, sf_small, "title_vectors")
     once = idx.upsert_vectors(log)
