@@ -4,7 +4,7 @@ Each paragraph gives points for its length and commas to the elements around
 it, less to those further out, and less if much of it is links.  The element
 with most points holds the article.  It is kept with its siblings, or with the
 article element around it; menus, adverts and the like are left out by their
-element names and class names.
+element names and class names, unless the article itself turns out to be in them.
 """
 
 from __future__ import annotations
@@ -30,40 +30,62 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
 _LEFT_OUT = set("nav footer aside form button select menu dialog head object audio video canvas".split())
-#: Words of class names, ids and roles that mark what isn't part of an article.
-_LEFT_OUT_NAMES = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted "
-    "related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: A form may be around the whole page, and a head that isn't closed too.
+_NEVER_ARTICLE = _LEFT_OUT - {"form", "head"}
+#: Whole class names, ids and roles of readers' comments, with "-" for "_".
+_COMMENTS = set("comment comments comment-list comment-section comments-area comments-section disqus disqus-thread".split())
+#: Those of all that isn't part of an article.  Parts of names say little: "has-sidebar" is the layout around it.
+_LEFT_OUT_NAMES = _COMMENTS | set(
+    "ad ads ad-banner ad-container ad-slot ad-wrapper adsbygoogle advert adverts advertisement advertising banner "
+    "breadcrumb breadcrumbs consent cookie cookies cookie-banner cookie-consent cookie-notice footer gdpr main-menu "
+    "main-nav main-navigation masthead menu modal nav nav-menu navbar navigation newsletter newsletter-signup notice "
+    "page-footer popup promo promoted related related-articles related-posts share share-buttons sharing side-bar "
+    "sidebar signup site-footer site-header site-nav social social-links social-share sponsor sponsored subscribe "
+    "toolbar widget widget-area".split())
 _WHOLE = {"html", "body", "main", "article"}
 #: Open elements that end when an element of this name begins, besides paragraphs.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
               "tr": {"tr", "td", "th"}, "option": {"option"}}
-_PARAGRAPHS = set("p pre li dd dt td th blockquote h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Text without a paragraph element around it counts as a paragraph from this many characters on.
+_LONG = 80
+_PARAGRAPHS = set("p pre li dd dt td th blockquote".split()) | _HEADINGS
+_PROSE = _PARAGRAPHS - _HEADINGS
 
 
 class _Tree:
-    """Block elements of a page and the text blocks in them, in page order."""
+    """Block elements of a page and the text blocks in them, in page order.
 
-    def __init__(self, page: str):
+    Elements that begin at the places ``wanted`` aren't left out.
+    """
+
+    def __init__(self, page: str, wanted: frozenset[int] = frozenset()):
         self.tag, self.parent = ["body"], [0]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters inside links
         self._stack, self._open = [0], Counter(body=1)
         self._left_out = 0  # elements on the stack that aren't part of an article
-        self._gone = [False]
+        self._gone, self._comments = [False], [False]
+        self._begins, self._wanted = [-1], wanted
+        self._lost = [0]  # characters of paragraphs, outside links, that were left out; by element
         self._text: list[str] = []
         self._links, self._in_link = 0, False
         at = 0
         for token in _TOKEN.finditer(page):
             self._add(page[at:token.start()])
             at = token.end()
-            if token[3]:
-                (self._end if token[2] else self._begin)(token[3].lower(), token[4])
+            if token[3] and token[2]:
+                self._end(token[3].lower())
+            elif token[3]:
+                self._begin(token[3].lower(), token[4], token.start())
         self._add(page[at:])
         self._flush()
 
     def _add(self, text: str) -> None:
-        if text and not self._left_out:
+        if self._left_out:
+            size = 0 if self._in_link else len(text.strip())
+            if size >= _LONG or self.tag[self._stack[-1]] in _PROSE:
+                self._lost[self._stack[-1]] += size
+        elif text:
             text = html.unescape(text) if "&" in text else text
             self._text.append(text)
             self._links += len(text) * self._in_link
@@ -79,20 +101,20 @@ class _Tree:
         self._open[self.tag[node]] -= 1
         self._left_out -= self._gone[node]
 
-    def _is_left_out(self, tag: str, attributes: str) -> bool:
+    def _is_left_out(self, tag: str, attributes: str, names: set[str]) -> bool:
         if tag in _LEFT_OUT or tag == "header" and not self._open["article"]:
             return True
         if tag in _WHOLE or not attributes:
             return False
-        names = " ".join(x for found in _NAMES.findall(attributes) for x in found)
-        return not _LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower())) or bool(_HIDDEN.search(attributes))
+        return not _LEFT_OUT_NAMES.isdisjoint(names) or bool(_HIDDEN.search(attributes))
 
-    def _begin(self, tag: str, attributes: str) -> None:
+    def _begin(self, tag: str, attributes: str, at: int) -> None:
         if tag in ("br", "hr"):
             self._add(" ")
         if tag in _VOID:
             return
-        gone = self._is_left_out(tag, attributes)
+        names = {name for found in _NAMES.findall(attributes) for x in found for name in x.lower().replace("_", "-").split()}
+        gone = at not in self._wanted and self._is_left_out(tag, attributes, names)
         if tag in _INLINE and not gone:
             self._in_link |= tag == "a"
             return
@@ -105,11 +127,14 @@ class _Tree:
         self.tag.append(tag)
         self.parent.append(self._stack[-1])
         self._gone.append(gone)
+        self._comments.append(gone and not _COMMENTS.isdisjoint(names))
+        self._begins.append(at)
+        self._lost.append(0)
         self._stack.append(len(self.tag) - 1)
         self._open[tag] += 1
         self._left_out += gone
 
-    def _end(self, tag: str, _: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         if tag in ("html", "body") or not self._open[tag]:
@@ -120,6 +145,36 @@ class _Tree:
             self._pop()
         self._pop()
 
+    def wrongly_left_out(self) -> frozenset[int]:
+        """Where elements begin that were left out but hold an article, or most of the page's paragraphs.
+
+        Inside an article, further articles are comments or teasers.  Comments, and
+        what stands beside an article, may well be longer than the article.
+        """
+        n = len(self.tag)
+        lost = self._lost[:]
+        for node in range(n - 1, 0, -1):
+            lost[self.parent[node]] += lost[node]
+        if not lost[0]:
+            return frozenset()
+        inside = [False] * n
+        for node in range(1, n):
+            inside[node] = self.tag[node] in ("article", "main") or inside[self.parent[node]]
+        kept = [(node, len(text) - linked) for node, text, linked in self.blocks if self.tag[node] not in _HEADINGS]
+        half = (lost[0] + sum(size for _, size in kept)) / 2
+        has_article = any(size and inside[node] for node, size in kept)
+        found = set()
+        for node in range(1, n):
+            if self.tag[node] in ("article", "main") and lost[node]:
+                up = self.parent[node]
+                while up and self.tag[up] != "article":
+                    found.add(up)
+                    up = self.parent[up]
+            if (self._gone[node] and lost[node] > half and self.tag[node] not in _NEVER_ARTICLE
+                    and (inside[node] or not has_article) and not (self._comments[node] and kept)):
+                found.add(node)
+        return frozenset(self._begins[node] for node in found if self._gone[node])
+
     def main_text(self) -> str:
         """Text blocks of the best element and its siblings, joined by spaces."""
         n = len(self.tag)
@@ -155,7 +210,11 @@ class _Tree:
 
 def main_text(page: str | None) -> str:
     """Text of the article on a page, white space made single spaces; empty if there is none."""
-    return _Tree(page).main_text() if page else ""
+    if not page:
+        return ""
+    tree = _Tree(page)
+    wanted = tree.wrongly_left_out()
+    return (_Tree(page, wanted) if wanted else tree).main_text()
 
 
 def extract_articles(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

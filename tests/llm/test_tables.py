@@ -38,7 +38,15 @@ def test_archives_round_trip(spark, tmp_path):
      "<div class='comments'><p>Nice, very nice, really nice indeed.</p></div>", "T & U One, two three Four five"),
     ("<div><div class=sidebar>Links</div><div><p>Long text, with commas, here.</p><p>Short</p></div></div></b></p>",
      "Long text, with commas, here. Short"),
-    ("<article><p>a<script>if (1 < 2) x='</p>'</script>b<!-- c --></p>", "ab")])
+    ("<article><p>a<script>if (1 < 2) x='</p>'</script>b<!-- c --></p>", "ab"),
+    ("<div class='layout has-sidebar'><article><p>One, two.</p></article><div class=sidebar><p>Links</p></div></div>", "One, two."),
+    ("<div class='elementor-widget'><p>One, two.</p></div><div class='elementor-widget'><p>Three, four.</p></div>",
+     "One, two. Three, four."),
+    ("<div class=widget><main><p>One, two.</p></main></div><div class=widget><p>Three</p></div>", "One, two."),
+    ("<form id=page><div class=banner><p>One, two, three.</p></div><div class=menu><p>Menu</p></div></form>", "One, two, three."),
+    ("<div><p>One, two.</p></div><div id=comments><p>A comment, longer than the text.</p></div>", "One, two."),
+    ("<article><h1>One</h1><div class=notice><p>Two, three.</p></div></article>", "One Two, three."),
+    ("<div class=ad>Buy</div><footer><p>Some site</p></footer>", "")])
 def test_main_text(page, text):
     assert main_text(page) == text
 
