@@ -2,9 +2,10 @@
 
 Each paragraph gives points for its length and commas to the elements around
 it, less to those further out, and less if much of it is links.  The element
-with most points holds the article.  It is kept with its siblings, or with the
-article element around it; menus, adverts and the like are left out by their
-element names and class names, unless the article itself turns out to be in them.
+with most points holds the article, or a section of it.  The article element
+around it is kept or, without one, the closest element that holds nearly all prose
+of the page, lists of links excepted.  Menus, adverts and the like are left out by
+their element names and class names, unless the article itself turns out to be in them.
 """
 
 from __future__ import annotations
@@ -50,6 +51,8 @@ _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Text without a paragraph element around it counts as a paragraph from this many characters on.
 _LONG = 80
 _PARAGRAPHS = set("p pre li dd dt td th blockquote".split()) | _HEADINGS
+#: Share of a page's prose that may be outside the article.
+_LITTLE = 0.05
 _PROSE = _PARAGRAPHS - _HEADINGS
 
 
@@ -176,12 +179,13 @@ class _Tree:
         return frozenset(self._begins[node] for node in found if self._gone[node])
 
     def main_text(self) -> str:
-        """Text blocks of the best element and its siblings, joined by spaces."""
+        """Text blocks of the best element and of the other sections around it, joined by spaces."""
         n = len(self.tag)
-        points, length, links = [0.0] * n, [0] * n, [0] * n
+        points, length, links, held = [0.0] * n, [0] * n, [0] * n, [0] * n
         for node, text, linked in self.blocks:
             length[node] += len(text)
             links[node] += linked
+            held[node] += len(text) if 2 * linked < len(text) else 0
             gain = (1 + len(text) / 100 + sum(map(text.count, ",،、，"))) * (1 - linked / len(text))
             up = self.parent[node] if self.tag[node] in _PARAGRAPHS else node
             while gain > 0.01:
@@ -192,6 +196,7 @@ class _Tree:
         for node in range(n - 1, 0, -1):
             length[self.parent[node]] += length[node]
             links[self.parent[node]] += links[node]
+            held[self.parent[node]] += held[node]
         prose = [1 - links[i] / max(length[i], 1) for i in range(n)]
         best = max(range(n), key=lambda i: points[i] * prose[i])
         whole = None
@@ -200,12 +205,22 @@ class _Tree:
             while up and whole is None:
                 whole = up if self.tag[up] == kind else None
                 up = self.parent[up]
-        around = self.parent[best]
+        around = set()  # elements of which only the parts with prose are kept
+        if whole is None:
+            up = self.parent[best]
+            around.add(up)
+            while up and held[up] < (1 - _LITTLE) * held[0]:
+                up = self.parent[up]
+                around.add(up)
         kept = [False] * n
         for node in range(n):  # parents come before their children
-            kept[node] = kept[self.parent[node]] or node == (best if whole is None else whole) or (
-                whole is None and self.parent[node] == around and node > 0 and prose[node] > 0.5)
-        return " ".join(text for node, text, _ in self.blocks if kept[node])
+            up = self.parent[node]
+            kept[node] = kept[up] or node == (best if whole is None else whole)
+            if not kept[node] and node not in around and up in around:
+                kept[node] = prose[node] > 0.5 or self.tag[node] in _HEADINGS
+                if not kept[node] and held[node] > _LITTLE * held[0]:
+                    around.add(node)
+        return " ".join(text for node, text, linked in self.blocks if kept[node] or node in around and 2 * linked < len(text))
 
 
 def main_text(page: str | None) -> str:

@@ -46,6 +46,10 @@ def test_archives_round_trip(spark, tmp_path):
     ("<form id=page><div class=banner><p>One, two, three.</p></div><div class=menu><p>Menu</p></div></form>", "One, two, three."),
     ("<div><p>One, two.</p></div><div id=comments><p>A comment, longer than the text.</p></div>", "One, two."),
     ("<article><h1>One</h1><div class=notice><p>Two, three.</p></div></article>", "One Two, three."),
+    ("<div><ul><li><a href=x>Home</a></ul><div><div><p>One, two.</p></div></div><div><div><p>Three, four.</p></div></div>"
+     "<div><div><p>Five, six.</p></div></div></div>", "One, two. Three, four. Five, six."),
+    ("<div><div><div><p>One, two, three, four.</p><p>Five.</p></div></div><div><a href=x>A list of many links</a><div><p>Six.</p>"
+     "</div></div></div>", "One, two, three, four. Five. Six."),
     ("<div class=ad>Buy</div><footer><p>Some site</p></footer>", "")])
 def test_main_text(page, text):
     assert main_text(page) == text
