@@ -32,7 +32,7 @@ LONG = 48
 REMEMBERED = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # kinds of pieces in a model file
+_NORMAL, _UNKNOWN, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 4, 5, 6  # kinds of pieces in a model file
 
 
 class PieceTransducer:
@@ -44,6 +44,8 @@ class PieceTransducer:
         rules = proto.normalizer_spec
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or proto.trainer_spec.model_type != 2:
             raise ValueError("only merging models that keep all characters are supported")
+        if any(p.type in (_USER_DEFINED, _UNUSED) for p in proto.pieces):
+            raise ValueError("models with user-defined or unused pieces aren't supported")
         self.prefix = " " if rules.add_dummy_prefix else ""
         self.text = [p.piece for p in proto.pieces]
         self.id = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 from marquee.llm import decontaminate, lines, near_copies, passages, pieces
 
@@ -92,3 +93,11 @@ def test_pieces_equal_the_library_and_decode_exactly(spark, docs):
     for row in pieces.decode(encoded.withColumnRenamed("text", "old"), model).collect():
         assert row.text == row.old
         assert row.tokens == (None if row.old is None else library.encode(row.old))
+
+
+@pytest.mark.parametrize("kind", [4, 5])
+def test_models_with_pieces_outside_merging_are_refused(kind):
+    model = sentencepiece_model_pb2.ModelProto.FromString(pieces.read_model())
+    model.pieces[-1].type = kind
+    with pytest.raises(ValueError, match="user-defined or unused"):
+        pieces.PieceTransducer(model.SerializeToString())
