@@ -78,13 +78,15 @@ def _memory_fn():
 
 
 def stream_conversation_memory(spark: SparkSession, messages_dir: str, index: DataFrame | None,
-                               out_dir: str, checkpoint: str, files_per_trigger: int = 1,
-                               input_complete: bool = False) -> DataFrame:
+                               out_dir: str, checkpoint: str, files_per_trigger: int = 1, *,
+                               input_complete: bool) -> DataFrame:
     """Run both streams over everything available; return the memory rows.
 
     ``input_complete`` declares that no further messages will arrive: rows
     still waiting for a missing earlier turn are then finished by a batch
-    fold over their conversations, in turn order.
+    fold over their conversations, in turn order.  Without it, those rows are
+    not returned yet but wait in the checkpoint for a later call, so the caller
+    has to choose.
     """
     from marquee.plans import chat_jobs
 

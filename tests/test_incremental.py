@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
@@ -82,17 +83,22 @@ def test_memory_stream_equals_batch_across_restart(spark, sf_small, tmp_path):
     index = chat_jobs.try_index(spark, sf_small)
     out_dir = str(tmp_path / "mem")
     ck = str(tmp_path / "ck")
-    stream_conversation_memory(spark, src, index, out_dir, ck)
+    stream_conversation_memory(spark, src, index, out_dir, ck, input_complete=False)
     rest = data[cut:]
     step = -(-len(rest) // 2)
     for i in range(0, len(rest), step):
         spark.createDataFrame(rest[i:i + step], msgs.schema).coalesce(1).write.mode("append").parquet(src)
-    got = stream_conversation_memory(spark, src, index, out_dir, ck)
+    got = stream_conversation_memory(spark, src, index, out_dir, ck, input_complete=False)
     want = chat_jobs.conversation_memory(spark, sf_small)
     assert rows(got) == rows(want)
     assert os.path.isdir(out_dir)
 
 
+def test_memory_stream_needs_to_know_whether_input_is_complete(spark, tmp_path):
+    with pytest.raises(TypeError, match="input_complete"):
+        stream_conversation_memory(spark, str(tmp_path), None, str(tmp_path / "mem"), str(tmp_path / "ck"))
+
+
 def test_memory_stream_finishes_rows_behind_a_missing_turn(spark, sf_small, tmp_path):
     msgs = load(spark, sf_small, "chat_messages")
     first_conv = msgs.agg(F.min("conv_id")).first()[0]
