@@ -231,9 +231,12 @@ def conversation_memory(spark, data_dir):
 # --- answers ----------------------------------------------------------------------
 
 def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
-                 index=None, typed: DataFrame | None = None) -> DataFrame:
+                 index=None, typed: DataFrame | None = None, fact_sheets: dict[str, str] | None = None) -> DataFrame:
     """Every question with status, reply, hit ids, context and (when admitted) prompt.
 
+    ``fact_sheets`` gives texts by keyword: a question without hits that holds
+    the keyword gets its text in the prompt, in place of the general fallback.
+
     Guards run first: only questions that are neither too long nor blocked are
     searched, and only answered questions get a prompt.
     """
@@ -260,18 +263,18 @@ def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
     q = conv.carry_last_title(with_candidates(q))
     q = q.withColumn("eff_specific", F.when(F.col("followup") & F.col("remembered").isNotNull(), F.lit(False))
                      .otherwise(F.col("is_specific")))
-    return q.withColumn("prompt", F.when(F.col("status") == "answered", ans.prompt_expr()))
+    return q.withColumn("prompt", F.when(F.col("status") == "answered", ans.prompt_expr(fact_sheets=fact_sheets)))
 
 
-def assemble_prompt(spark, data_dir):
+def assemble_prompt(spark, data_dir, fact_sheets=None):
     """The prompt of every admitted question."""
-    p = prompt_table(spark, data_dir)
+    p = prompt_table(spark, data_dir, fact_sheets=fact_sheets)
     return p.where(F.col("prompt").isNotNull()).select(*KEYS, "prompt")
 
 
-def generate_answers(spark, data_dir, generator=None):
+def generate_answers(spark, data_dir, generator=None, fact_sheets=None):
     """One generated answer per admitted question."""
-    p = prompt_table(spark, data_dir).where(F.col("prompt").isNotNull())
+    p = prompt_table(spark, data_dir, fact_sheets=fact_sheets).where(F.col("prompt").isNotNull())
     return ans.generate_answers(p, generator, KEYS)
 
 
@@ -291,6 +294,6 @@ def answers_for(prompts: DataFrame, generator=None) -> DataFrame:
     return out.select(*KEYS, "status", hit_ids.alias("hit_ids"), answer.alias("answer"))
 
 
-def answer_questions(spark, data_dir, generator=None):
+def answer_questions(spark, data_dir, generator=None, fact_sheets=None):
     """One answer row per question of the chat log."""
-    return answers_for(prompt_table(spark, data_dir), generator)
+    return answers_for(prompt_table(spark, data_dir, fact_sheets=fact_sheets), generator)

@@ -32,6 +32,15 @@ def test_generator_sees_only_admitted_questions(spark, sf_small):
     assert len(rows) == len({(r["conv_id"], r["turn"]) for r in rows})
 
 
+def test_fact_sheet_of_a_keyword_replaces_the_fallback(spark, sf_small):
+    # Made-up fact sheet; with one title in the index few questions have hits.
+    index = chat_jobs.try_index(spark, sf_small).orderBy("id").limit(1)
+    sheets = {"Movie": "A sheet about movies."}
+    found = chat_jobs.prompt_table(spark, sf_small, index=index, fact_sheets=sheets).where("prompt is not null").collect()
+    with_sheet = [r.prompt.endswith("A sheet about movies.") for r in found]
+    assert any(with_sheet) and with_sheet == [r.context is None and "movie" in r.question.lower() for r in found]
+
+
 def test_unreadable_index_marks_every_question(spark, sf_small, tmp_path):
     folder = str(tmp_path / "no_index")
     load(spark, sf_small, "chat_messages").write.parquet(f"{folder}/chat_messages.parquet")
