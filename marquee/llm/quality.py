@@ -1,9 +1,9 @@
 """Quality scores of documents by the votes of similar labelled ones.
 
-A document is described by how its characters follow one another: counts of
-pairs of neighbouring character kinds, and of words that repeat the word
-before.  The singular vectors of a labelled sample turn these counts into a
-short latent vector.  Every document is compared with all labelled vectors by
+A document is described by its words, hashed and weighted by their rarity among
+the labelled ones, and by how its characters follow one another: counts of pairs
+of neighbouring character kinds, and of words that repeat the word before.  The
+singular vectors of a labelled sample turn these counts into a short latent vector.  Every document is compared with all labelled vectors by
 exact cosine products, in blocks, and its nearest neighbours vote, weighted by
 their similarity.
 """
@@ -24,6 +24,10 @@ from marquee.sources.tables import load
 #: Labelled documents that are fitted and broadcast, half of each label if there are enough.
 SAMPLE_ROWS = 4096
 LATENT = 24
+#: Hash buckets that words are counted in.
+BUCKETS = 2048
+#: Weight of the words of a text against its characters.
+WORD_WEIGHT = 0.5
 #: Documents compared with the labelled vectors at once.
 BLOCK_ROWS = 1024
 
@@ -45,7 +49,10 @@ _N = int(_KINDS.max()) + 1
 
 
 def describe(texts: pa.Array) -> np.ndarray:
-    """Counts of each text, damped and scaled to length 1; null counts as empty."""
+    """Counts of each text's character pairs, then of its words by bucket, damped; null counts as empty.
+
+    The character part has length 1.
+    """
     found = W.find_words(texts)
     n = len(texts)
     offsets = W.string_bytes(texts)[1]
@@ -58,7 +65,29 @@ def describe(texts: pa.Array) -> np.ndarray:
     share = found.counts(repeats) / np.maximum(found.counts(), 1)
     rows = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
     rows = np.column_stack([rows, 2 * share, np.full(n, 0.1)])  # the constant keeps empty texts comparable
-    return (rows / np.sqrt((rows ** 2).sum(1, keepdims=True))).astype(np.float32)
+    rows /= np.sqrt((rows ** 2).sum(1, keepdims=True))
+    plain = W.find_words(texts, W.NOT_ALPHANUMERIC, lower=True)
+    words = np.bincount(plain.doc * BUCKETS + (plain.hash % np.uint64(BUCKETS)).astype(np.int64), minlength=n * BUCKETS)
+    return np.column_stack([rows.astype(np.float32), np.log1p(words.reshape(n, BUCKETS), dtype=np.float32)])
+
+
+def weigh(rows: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """``rows`` of ``describe`` with words weighted by ``rarity`` and scaled to ``WORD_WEIGHT``."""
+    words = rows[:, -BUCKETS:]
+    words *= rarity
+    words *= WORD_WEIGHT / np.maximum(np.sqrt((words ** 2).sum(1, keepdims=True)), 1e-12)
+    return rows
+
+
+def singular_vectors(rows: np.ndarray, n: int, steps: int = 20) -> np.ndarray:
+    """The ``n`` leading right singular vectors of ``rows``, as columns.
+
+    Subspace iteration needs little memory besides ``rows``; a full decomposition takes several times as much.
+    """
+    some = np.random.default_rng(0).standard_normal((rows.shape[1], min(n + 16, *rows.shape)), np.float32)
+    for _ in range(steps):
+        some = np.linalg.qr(rows.T @ (rows @ some))[0]
+    return (some @ np.linalg.svd(rows @ some, full_matrices=False)[2][:n].T).astype(np.float32)
 
 
 @dataclass
@@ -69,6 +98,7 @@ class Voters:
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
+    rarity: np.ndarray
 
     def latent(self, rows: np.ndarray) -> np.ndarray:
         out = rows @ self.basis
@@ -78,7 +108,7 @@ class Voters:
         """Share of label 1 among each text's neighbours, weighted by similarity."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
-        near, out = self.latent(describe(texts)), []
+        near, out = self.latent(weigh(describe(texts), self.rarity)), []
         k = min(self.neighbours, len(self.labels))
         for at in range(0, len(near), BLOCK_ROWS):
             products = near[at:at + BLOCK_ROWS] @ self.vectors.T
@@ -108,10 +138,14 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, latent: int = LATENT
 
     table = picked[0].unionByName(picked[1]).mapInArrow(run, "label int, row binary").toArrow()
     found = np.frombuffer(b"".join(table["row"].to_pylist()), np.float32)
-    voters = Voters(np.empty((0, 0)), np.empty((0, 0)), table["label"].to_numpy().astype(np.float64), neighbours)
+    voters = Voters(np.empty((0, 0)), np.empty((0, 0)), table["label"].to_numpy().astype(np.float64), neighbours,
+                    np.ones(BUCKETS, np.float32))
     if len(found):
         found = found.reshape(table.num_rows, -1)
-        voters.basis = np.linalg.svd(found, full_matrices=False)[2][:latent].T.astype(np.float32)
+        holders = (found[:, -BUCKETS:] > 0).sum(0)
+        voters.rarity = np.log((1 + len(found)) / (1 + holders)).astype(np.float32)
+        found = weigh(found.copy(), voters.rarity)
+        voters.basis = singular_vectors(found, latent)
         voters.vectors = voters.latent(found)
     return voters
 

@@ -6,6 +6,7 @@ import hashlib
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import archives, products, quality
@@ -82,6 +83,18 @@ def test_quality_of_held_out_texts(spark):
     assert {r.score for r in quality.score(asked, quality.fit(rows.where("false"), "text", "label")).collect()} == {0.5}
 
 
+def test_quality_tells_words_apart(spark):
+    def texts(words):
+        return [f"The {a} {b} the {c} today." for a in words for b in words for c in words if a != b != c]
+
+    # Made-up spam and prose of the same character pattern.
+    good, bad = texts(["river", "stone", "cloud", "field"]), texts(["cheap", "pills", "order", "bonus"])
+    rows = [(t, 1) for t in good[1:]] + [(t, 0) for t in bad[1:]]
+    voters = quality.fit(spark.createDataFrame(rows, "text string, label int"), "text", "label", neighbours=5)
+    scores = voters.score(pa.array([good[0], bad[0]]))
+    assert scores[0] > 0.9 and scores[1] < 0.1
+
+
 def test_tool_calls(spark):
     call = lambda i, name, arguments: {"id": i, "name": name, "arguments": arguments}
     calls = [call("b", "add", '{"y": 2, "x": "${a}"}'), call("a", "add", '{"x": "1"}'), call("c", "add", '{"x": 1}'),
