@@ -6,7 +6,7 @@ shared folder, so a lost executor or a failed stage costs only that stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.decontaminate import decontaminate
@@ -36,9 +36,22 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all without an id."""
-    kept = near_copies(docs).where("doc_id = component_id").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near copies, and all without an id.
+
+    Different texts that share an id are compared as documents of their own; of
+    rows that repeat both id and text one is kept.
+    """
+    named = docs.where("doc_id is not null").withColumn("_text", F.xxhash64("text"))
+    by_text = Window.partitionBy("doc_id").orderBy("_text")
+    further = materialize(named.select("doc_id", "_text").distinct().withColumn("_n", F.row_number().over(by_text))
+                          .where("_n > 1"), "further-texts")
+    if further.isEmpty():
+        named = named.withColumn("_id", F.col("doc_id"))
+    else:  # in the order of the ids, with room for the texts of each
+        named = named.join(further, ["doc_id", "_text"], "left").withColumn(
+            "_id", F.expr("cast(doc_id * 1000000000000BD + coalesce(_n, 1) as decimal(38, 0))"))
+    kept = near_copies(named, "_id").where("_id = component_id").select("_id")
+    named = named.join(kept, "_id", "left_semi").dropDuplicates(["_id"])
     return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
+import corpus_pipeline
 from marquee.llm import decontaminate, lines, near_copies, passages, pieces
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -70,6 +71,13 @@ def test_near_copies(docs):
     assert found == sorted(((i, len(shingles(t)), group.get(i)) for i, t in DOCS), key=str)
 
 
+def test_different_texts_of_one_id_are_kept(spark):
+    other = " ".join(f"other{i}" for i in range(30))
+    rows = [(1, PASSAGE), (2, COPY), (2, other), (2, other), (3, "a third text"), (None, PASSAGE)]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, PASSAGE), (2, other), (3, "a third text"), (None, PASSAGE)], key=str)
+
+
 def test_benchmark_items(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "short, words"), (3, None), (None, "end")], "item_id int, text string")
     found = {r["odd name"]: r for r in decontaminate.decontaminate(docs, items, block_words=5).collect()}
