@@ -140,14 +140,20 @@ def _best(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> Data
     Rows and anchors are dealt into groups and blocks of bounded size, within a
     label if that has to be the same, and every block meets every group.
     """
-    part = F.col("label") if same_label else F.lit(0)
-    anchors, rows = anchors.withColumn("part", part.cast("long")), rows.withColumn("part", part.cast("long"))
-    sizes = (rows.groupBy("part").agg(F.count("*").alias("rows"))
-             .join(anchors.groupBy("part").agg(F.count("*").alias("anchors")), "part")
-             .select("part", F.ceil(F.col("rows") / GROUP_CANDIDATES).alias("groups"), F.ceil(F.col("anchors") / BLOCK_ANCHORS).alias("blocks")))
+    if same_label:
+        anchors, rows = (df.withColumn("part", F.col("label")) for df in (anchors, rows))
+        counts = (rows.groupBy("part").agg(F.count("*").alias("rows"))
+                  .join(anchors.groupBy("part").agg(F.count("*").alias("anchors")), "part"))
+        sizes = counts.select("part", F.ceil(F.col("rows") / GROUP_CANDIDATES).alias("groups"),
+                              F.ceil(F.col("anchors") / BLOCK_ANCHORS).alias("blocks"))
+        anchors, rows = anchors.join(sizes, "part"), rows.join(sizes, "part")
+    else:
+        sizes = {"part": F.lit(0).cast("long"), "groups": F.lit(-(-rows.count() // GROUP_CANDIDATES)).cast("long"),
+                 "blocks": F.lit(-(-anchors.count() // BLOCK_ANCHORS)).cast("long")}
+        anchors, rows = anchors.withColumns(sizes), rows.withColumns(sizes)
 
     def dealt(df: DataFrame, own: str, count: str, other: str, others: str, candidate: bool) -> DataFrame:
-        return (df.join(sizes, "part").withColumn(own, F.pmod(F.xxhash64("id"), count))
+        return (df.withColumn(own, F.pmod(F.xxhash64("id"), count))
                 .withColumn(other, F.explode(F.expr(f"sequence(0L, {others} - 1)")))
                 .select("part", "block", "group", F.lit(candidate).alias("candidate"), "id", "label", "vector", "low", "high"))
 
