@@ -30,6 +30,8 @@ BUCKETS = 2048
 WORD_WEIGHT = 0.5
 #: Documents compared with the labelled vectors at once.
 BLOCK_ROWS = 1024
+#: Documents described at once; each takes about 100 KB meanwhile, however short it is.
+CHUNK_ROWS = 512
 
 
 def _kinds() -> np.ndarray:
@@ -131,7 +133,7 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, latent: int = LATENT
               for label in (0, 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.chunks(batches, "text"):
+        for batch in W.chunks(batches, "text", rows=CHUNK_ROWS):
             found = describe(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([r.tobytes() for r in found], pa.binary())],
                                              names=["label", "row"])
@@ -160,7 +162,7 @@ def score(docs: DataFrame, voters: Voters, text_col: str = "text", score_col: st
     shared = docs.sparkSession.sparkContext.broadcast(voters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.chunks(batches, text_col):
+        for batch in W.chunks(batches, text_col, rows=CHUNK_ROWS):
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(shared.value.score(batch.column(text_col)))],
                 names=[*kept, score_col])

@@ -158,13 +158,15 @@ def find_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: boo
     return Words(data, start, end, hashes, doc, np.searchsorted(doc, np.arange(len(texts) + 1)))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows whose texts together hold about ``size`` bytes."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES,
+           rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` whole rows whose texts together hold about ``size`` bytes."""
     for batch in batches:
         offsets = string_bytes(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+            to = min(to, at + rows)
             yield batch.slice(at, to - at)
             at = to
     pa.default_memory_pool().release_unused()  # the process goes on to other tasks
