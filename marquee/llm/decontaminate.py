@@ -168,30 +168,31 @@ def _search(automaton, others: list[str]):
 
 
 @F.pandas_udf(StringType())
-def _without_hits(texts: pd.Series, hits: pd.Series) -> pd.Series:
-    """Texts without the spans from the first to the last word of each run of hit words."""
-    def cut(text: str | None, gone: np.ndarray) -> str | None:
+def _without_hits(texts: pd.Series, hits: pd.Series, longer: pd.Series) -> pd.Series:
+    """Texts without the spans from the first to the last word of each run of more than ``longer`` hit words."""
+    def cut(text: str | None, gone: np.ndarray, longer: int) -> str | None:
         if text is None:
             return None
         found, raw, kept, at = benchmark_words(pa.array([text])), text.encode(), [], 0
         for run in np.split(gone, np.flatnonzero(np.diff(gone) != 1) + 1):
-            if len(run):
+            if len(run) > longer:
                 kept.append(raw[at:found.start[run[0]]])
                 at = found.end[run[-1]]
         return b"".join([*kept, raw[at:]]).decode()
-    return pd.Series([cut(t, h) for t, h in zip(texts, hits)], dtype=object)
+    return pd.Series([cut(*row) for row in zip(texts, hits, longer)], dtype=object)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                  min_share: float = 0.05, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Find test items in documents and cut them out of contaminated ones.
+                  min_share: float = 0.05, longest_span: int | None = None, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Find test items in documents and cut out those that exceed a limit of coverage or length.
 
     Returns the rows of ``docs`` with new columns of these names: ``n_words``, ``n_hit``
     (words inside a window of an item), ``items`` (sorted ids, as text, of the
     items found), ``contaminated`` (some word is hit, and hit words make up at
-    least ``min_share`` of all).  The hit spans are cut from the texts of
-    contaminated documents.
+    least ``min_share`` of all) and ``cut`` (the text has changed).  All hit spans are
+    cut from the texts of contaminated documents.  From the others those of more
+    than ``longest_span`` words are cut, if it is given.
 
     A null text has no words and stays null; null ids are kept.  Items without
     words match nothing, and an item with a null id is matched but not listed.
@@ -200,7 +201,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
-    others = W.other_columns(docs, id_col, text_col, "n_words", "n_hit", "items", "contaminated")
+    others = W.other_columns(docs, id_col, text_col, "n_words", "n_hit", "items", "contaminated", "cut")
     schema = W.row_type(docs, others, f"id {kind}, text string, n_words long, hits array<int>, items array<string>")
     out = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
                       F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"), *W.numbered(others))
@@ -210,10 +211,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
         out = out.mapInArrow(_search(block, schema.names[5:]), schema)
     n_hit = F.size("hits").cast("long")
     contaminated = (n_hit > 0) & (n_hit >= min_share * F.col("n_words"))
-    out = out.withColumn("contaminated", contaminated)
-    cut = _without_hits(F.when(F.col("contaminated"), F.col("text")), F.when(F.col("contaminated"), F.col("hits")))
-    return out.select(F.col("id").alias(id_col), F.when(F.col("contaminated"), cut).otherwise(F.col("text")).alias(text_col),
-                      "n_words", n_hit.alias("n_hit"), "items", "contaminated", *W.named_again(others))
+    long = F.lit(False)
+    if longest_span is not None:
+        long = F.expr(f"size(filter(hits, (h, i) -> get(hits, i + {longest_span}) = h + {longest_span})) > 0")
+    out = out.withColumn("contaminated", contaminated).withColumn("cut", F.col("contaminated") | long)
+    longer = F.when(F.col("contaminated"), F.lit(0)).otherwise(F.lit(longest_span or 0))
+    cut = _without_hits(F.when(F.col("cut"), F.col("text")), F.when(F.col("cut"), F.col("hits")), longer)
+    return out.select(F.col("id").alias(id_col), F.when(F.col("cut"), cut).otherwise(F.col("text")).alias(text_col),
+                      "n_words", n_hit.alias("n_hit"), "items", "contaminated", "cut", *W.named_again(others))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

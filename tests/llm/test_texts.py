@@ -86,6 +86,16 @@ def test_benchmark_items(spark, docs):
     assert all(found[k].text == DOCS[k][1] for k in (4, 5, 7, 8, 12))
 
 
+def test_long_spans_are_cut_from_long_documents(spark):
+    other = " ".join(f"filler{i}" for i in range(2000))
+    docs = spark.createDataFrame([(1, f"{other} {PASSAGE} end"), (2, f"{other} short item")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, PASSAGE), (2, "short item")], "item_id int, text string")
+    for limit, text in ((None, f"{other} {PASSAGE} end"), (30, f"{other} {PASSAGE} end"), (29, f"{other}  end")):
+        first, second = decontaminate.decontaminate(docs, items, longest_span=limit).orderBy("doc_id").collect()
+        assert (first.text, first.contaminated, first.cut) == (text, False, limit == 29)
+        assert second.text == docs.collect()[1].text
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id int, text string")
