@@ -18,6 +18,10 @@ from marquee.plans.common import materialize
 from marquee.sources.tables import load
 
 
+#: Words of a test item in a row that are cut from any document: those of a window, and more.
+LONGEST_SPAN = 12
+
+
 def _with_text(docs: DataFrame, changed: DataFrame, touched: str) -> DataFrame:
     """``changed`` in the columns of ``docs``, without the ``touched`` documents of which nothing is left."""
     changed = changed.withColumn("n_chars", F.when(F.expr(touched), F.char_length("text")).otherwise(F.col("n_chars")).cast("long"))
@@ -25,7 +29,10 @@ def _with_text(docs: DataFrame, changed: DataFrame, touched: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that their labelled neighbours call good."""
+    """Documents that their labelled neighbours call good.
+
+    Null and empty texts are scored alike, as texts without any character, and stay or go together.
+    """
     voters = fit_on_tables(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
     return score(docs, voters, score_col="_score").where("_score >= 0.5").drop("_score")
 
@@ -56,12 +63,18 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents from which passages of test items are cut where they make up a twentieth or more."""
-    return _with_text(docs, decontaminate(docs, load(spark, sf_dir, "benchmark")), "contaminated")
+    """Documents without passages of test items.
+
+    All are cut where they make up a twentieth of a document or more, and else those of over ``LONGEST_SPAN`` words.
+    """
+    return _with_text(docs, decontaminate(docs, load(spark, sf_dir, "benchmark"), longest_span=LONGEST_SPAN), "cut")
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their piece ids, by the model in the folder that TOKENIZER_DIR names."""
+    """Documents with their piece ids, by the model in the folder that TOKENIZER_DIR names.
+
+    An empty text has no pieces and a null text gets null.
+    """
     return encode(docs, read_model())
 
 
