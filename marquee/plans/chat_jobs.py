@@ -22,9 +22,9 @@ def empty_ids():
     return F.array().cast("array<string>")
 
 
-def question_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_table(messages: DataFrame) -> DataFrame:
     """Questions with intents, title, search text, length guard, block flag, follow-up."""
-    q = intent.questions(load(spark, data_dir, "chat_messages"))
+    q = intent.questions(messages)
     q = intent.understand(q)
     q = ans.guard_length(q)
     q = ans.guard_blocklist(q)
@@ -170,14 +170,22 @@ def retrieve(spark, data_dir):
                       "n_found", "index_error")
 
 
-def route_status(spark, data_dir):
+def route_status(spark, data_dir, has_generator=True):
     """Per question: its status before generation and the fixed reply."""
-    q = question_table(spark, data_dir)
+    messages = load(spark, data_dir, "chat_messages")
+    if not has_generator:
+        return ans.without_model(intent.questions(messages)).select(*KEYS, "status", "reply")
+    q = question_table(messages)
     index_ok = try_index(spark, data_dir) is not None
     q = q.withColumn("index_error", F.lit(not index_ok))
     return ans.route_status(q).select(*KEYS, "status", "reply")
 
 
+def route_status_no_model(spark, data_dir):
+    """Per question: the status and reply that it gets while no generator is set up."""
+    return route_status(spark, data_dir, has_generator=False)
+
+
 def render_context(spark, data_dir):
     """Per question with kept hits: the ordered title cards and citation line."""
     _, hits = _search(spark, data_dir)
@@ -197,7 +205,7 @@ def with_candidates(q: DataFrame) -> DataFrame:
 
 
 def memory_inputs(spark, data_dir) -> DataFrame:
-    q = question_table(spark, data_dir)
+    q = question_table(load(spark, data_dir, "chat_messages"))
     retrieved, _ = retrieval(q, try_index(spark, data_dir))
     return with_candidates(retrieved)
 
@@ -230,24 +238,20 @@ def conversation_memory(spark, data_dir):
 
 # --- answers ----------------------------------------------------------------------
 
-def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
-                 index=None, typed: DataFrame | None = None, fact_sheets: dict[str, str] | None = None) -> DataFrame:
-    """Every question with status, reply, hit ids, context and (when admitted) prompt.
+def searched_questions(spark: SparkSession, data_dir: str, q: DataFrame, index: DataFrame | None,
+                       typed: DataFrame | None = None) -> DataFrame:
+    """Questions with status, reply, hit ids, context, and whether they can set the memory.
 
-    ``fact_sheets`` gives texts by keyword: a question without hits that holds
-    the keyword gets its text in the prompt, in place of the general fallback.
-
-    Guards run first: only questions that are neither too long nor blocked are
-    searched, and only answered questions get a prompt.
+    Admitted questions are searched, and so are blocked ones about a title, since
+    these set the memory as well; they get no hit ids and no context.
     """
-    q = q if q is not None else question_table(spark, data_dir)
-    index = index if index is not None else try_index(spark, data_dir)
     q = q.withColumn("index_error", F.lit(index is None))
     # One row per question, read by every branch below: written once.
     q = materialize(ans.route_status(q), "routed_questions")
-    admitted = q.where(F.col("status") == "answered")
+    admitted = F.col("status") == "answered"
     if index is not None:
-        found, capped = retrieval(admitted, index, fix_hits=True)
+        about_title = (F.col("status") == "blocked") & F.col("is_specific") & (F.col("title") != "")
+        found, capped = retrieval(q.where(admitted | about_title), index, fix_hits=True)
         found = found.select(*KEYS, "hit_ids", "n_found")
         if typed is None:
             # Cards need metadata of hit titles only: type just those.
@@ -255,17 +259,35 @@ def prompt_table(spark: SparkSession, data_dir: str, q: DataFrame | None = None,
             typed = idx.typed_metadata(described_catalog(spark, data_dir, hit_titles))
         context = ans.render_context(capped, typed, KEYS)
     else:
-        found = admitted.select(*KEYS, empty_ids().alias("hit_ids"), F.lit(0).alias("n_found"))
+        found = q.select(*KEYS, empty_ids().alias("hit_ids"), F.lit(0).alias("n_found"))
         context = spark.createDataFrame([], "conv_id bigint, turn int, context string")
-    q = (q.join(found, KEYS, "left").join(context, KEYS, "left")
-         .withColumns({"hit_ids": F.coalesce("hit_ids", empty_ids()),
-                       "n_found": F.coalesce(F.col("n_found"), F.lit(0))}))
-    q = conv.carry_last_title(with_candidates(q))
-    q = q.withColumn("eff_specific", F.when(F.col("followup") & F.col("remembered").isNotNull(), F.lit(False))
-                     .otherwise(F.col("is_specific")))
+    q = q.join(found, KEYS, "left").join(context, KEYS, "left")
+    q = with_candidates(q.withColumn("n_found", F.coalesce(F.col("n_found"), F.lit(0))))
+    return q.withColumns({"hit_ids": F.when(admitted & F.col("hit_ids").isNotNull(), F.col("hit_ids")).otherwise(empty_ids()),
+                          "context": F.when(admitted, F.col("context"))})
+
+
+def with_prompts(q: DataFrame, fact_sheets: dict[str, str] | None = None) -> DataFrame:
+    """Add ``followup_title`` and, for admitted questions, the ``prompt``, from what is ``remembered``."""
+    followed = F.when(F.col("followup"), F.col("remembered"))
+    q = q.withColumn("followup_title", followed).withColumn(
+        "eff_specific", F.col("is_specific") & F.col("followup_title").isNull())
     return q.withColumn("prompt", F.when(F.col("status") == "answered", ans.prompt_expr(fact_sheets=fact_sheets)))
 
 
+def prompt_table(spark: SparkSession, data_dir: str, messages: DataFrame | None = None, index=None,
+                 fact_sheets: dict[str, str] | None = None) -> DataFrame:
+    """Every question with status, reply, hit ids, context and (when admitted) prompt.
+
+    ``fact_sheets`` gives texts by keyword: a question without hits that holds
+    the keyword gets its text in the prompt, in place of the general fallback.
+    ``messages`` are those of the chat log if not given.
+    """
+    q = question_table(load(spark, data_dir, "chat_messages") if messages is None else messages)
+    index = index if index is not None else try_index(spark, data_dir)
+    return with_prompts(conv.carry_last_title(searched_questions(spark, data_dir, q, index)), fact_sheets)
+
+
 def assemble_prompt(spark, data_dir, fact_sheets=None):
     """The prompt of every admitted question."""
     p = prompt_table(spark, data_dir, fact_sheets=fact_sheets)
@@ -278,22 +300,38 @@ def generate_answers(spark, data_dir, generator=None, fact_sheets=None):
     return ans.generate_answers(p, generator, KEYS)
 
 
-def answers_for(prompts: DataFrame, generator=None) -> DataFrame:
-    """Final answer rows: generated text for answered questions, fixed replies otherwise.
+def completed(prompts: DataFrame, generator=None) -> DataFrame:
+    """Questions with the ``completion`` of their prompt, null for those that aren't admitted.
 
-    The generated answers are written once and read back before they are
+    The prompts and completions are written once and read back before they are
     joined, so a retried task never calls the generator for a second,
     different text.
     """
-    prompts = materialize(prompts.select(*KEYS, "status", "reply", "hit_ids", "prompt", "context"), "prompts")
+    prompts = materialize(prompts.select(*KEYS, "status", "reply", *ans.GENERATOR_FIELDS), "prompts")
     admitted = prompts.where(F.col("status") == "answered")
-    generated = materialize(ans.generate_answers(admitted, generator, KEYS), "generated_answers")
-    out = prompts.join(generated, KEYS, "left")
-    hit_ids = F.when(F.col("status") == "answered", F.col("hit_ids")).otherwise(empty_ids())
-    answer = F.when(F.col("status") == "answered", F.col("answer")).otherwise(F.col("reply"))
-    return out.select(*KEYS, "status", hit_ids.alias("hit_ids"), answer.alias("answer"))
+    generated = materialize(ans.generate_answers(admitted, generator, KEYS).withColumnRenamed("answer", "completion"),
+                            "generated_answers")
+    return prompts.join(generated, KEYS, "left")
 
 
 def answer_questions(spark, data_dir, generator=None, fact_sheets=None):
     """One answer row per question of the chat log."""
-    return answers_for(prompt_table(spark, data_dir, fact_sheets=fact_sheets), generator)
+    out = completed(prompt_table(spark, data_dir, fact_sheets=fact_sheets), generator)
+    return out.select(*KEYS, "status", "hit_ids", F.coalesce("completion", "reply").alias("answer"))
+
+
+def answer_questions_with_memory(spark, data_dir, generator=ans.listing_generator, fact_sheets=None):
+    """One answer row per question of the chat log and of imported conversations, without recent answers again.
+
+    Where both have a message for a turn, that of the chat log counts.  A
+    completion equal to one of the last three that its conversation accepted is
+    replaced by a fixed reply.
+    """
+    messages = conv.append_turns(load(spark, data_dir, "chat_messages"), load(spark, data_dir, "chat_imports"))
+    done = completed(prompt_table(spark, data_dir, messages, fact_sheets=fact_sheets), generator)
+    repeats = conv.suppress_repeats(done.where("completion is not null").withColumn("content", F.col("completion")))
+    repeated = F.coalesce(F.col("suppressed"), F.lit(False))
+    out = done.join(repeats, KEYS, "left").select(
+        *KEYS, F.when(repeated, F.lit("repeated")).otherwise(F.col("status")).alias("status"), "followup_title", "hit_ids",
+        "completion", F.when(repeated, F.lit(ans.REPLY_REPEATED)).otherwise(F.coalesce("completion", "reply")).alias("answer"))
+    return materialize(out, "answers")
