@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from marquee.functions.text import split_or_unknown
 from marquee.operators import catalog as cat
 from marquee.operators import index as idx
-from marquee.operators import ordinal
+from marquee.operators import linking, ordinal
 from marquee.plans.common import materialize, wide_catalog
 from marquee.session import scratch_path
-from marquee.sources.tables import load_dump
+from marquee.sources.tables import load, load_dump
 
 
 def build_wide_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +137,9 @@ def batch_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = meta.select("tconst", "line_no", idx.record_bytes().alias("record_bytes"))
     from marquee.operators.packing import pack_batches
     return pack_batches(sized, "tconst", "line_no", "record_bytes", scratch_path(spark, "batch_by_bytes"))
+
+
+def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog with the second source's descriptions; return each title's link and description."""
+    merged = materialize(linking.merge_catalogs(wide_catalog(spark, data_dir), load(spark, data_dir, "titles")), "merged_catalog")
+    return merged.select("tconst", "source_id", "description")

@@ -1,6 +1,7 @@
 """DuckDB statements of what the catalog jobs return."""
 
-from marquee.plans.sql_parts import LOOKUP, PIVOT, RATINGS, ROLE_NAMES, WIDE, nm, num, trim_ws
+from marquee.operators import linking
+from marquee.plans.sql_parts import LOOKUP, PIVOT, RATINGS, ROLE_NAMES, WIDE, WS, nm, num, trim_ws
 
 WIDE_CATALOG_SQL = WIDE
 
@@ -80,3 +81,5 @@ PAYLOAD_SIZE_SQL = (
     "WITH m AS (" + STRING_METADATA_SQL + "), s AS (SELECT tconst, 1536 + strlen(" + _META_JSON
     + "::VARCHAR) AS record_bytes FROM m) "
     "SELECT tconst, record_bytes, sum(record_bytes) OVER () / 1048576.0 AS total_mib FROM s")
+
+MERGE_CATALOGS_SQL = linking.MERGE_CATALOGS_SQL.format(catalog=WIDE, space=WS)

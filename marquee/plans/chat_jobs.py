@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.embed import hash_embed
 from marquee.functions.text import normalize_text as normalize_col
 from marquee.operators import answer as ans
+from marquee.operators import citations
 from marquee.operators import conversations as conv
 from marquee.operators import index as idx
 from marquee.operators import intent, search
@@ -195,6 +196,17 @@ def render_context(spark, data_dir):
     return ans.render_context(capped, typed, KEYS)
 
 
+def audit_citations(spark, data_dir):
+    """Per reply and cited title: whether the catalog has it, and whether the search had found it."""
+    messages = conv.distinct_messages(load(spark, data_dir, "chat_messages"))
+    cited = materialize(citations.citations(messages), "citations")
+    # Only questions before a reply with citations are searched.
+    asked = cited.where("asked is not null").select("conv_id", F.col("asked").alias("turn")).distinct()
+    q = intent.understand(intent.questions(messages).join(asked, KEYS, "left_semi"))
+    found, _ = retrieval(q, try_index(spark, data_dir))
+    return citations.audit_citations(cited, load(spark, data_dir, "title_basics"), found)
+
+
 # --- memory ---------------------------------------------------------------------
 
 def with_candidates(q: DataFrame) -> DataFrame:

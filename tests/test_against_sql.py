@@ -8,6 +8,7 @@ from marquee.plans import (catalog_jobs, catalog_sql, chat_jobs, chat_sql, docum
 
 CASES = {
     "build_wide_catalog": (catalog_jobs.build_wide_catalog, catalog_sql.WIDE_CATALOG_SQL),
+    "merge_catalogs": (catalog_jobs.merge_catalogs, catalog_sql.MERGE_CATALOGS_SQL),
     "pivot_roles": (catalog_jobs.pivot_roles, catalog_sql.PIVOT_ROLES_SQL),
     "dedupe_lookup": (catalog_jobs.dedupe_lookup, catalog_sql.DEDUPE_LOOKUP_SQL),
     "resolve_id_lists": (catalog_jobs.resolve_id_lists, catalog_sql.RESOLVE_ID_LISTS_SQL),
