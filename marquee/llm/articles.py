@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 
 from marquee.sources.tables import load
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-z][^>]*>", re.S | re.I)
+#: Where markup begins: a comment, an element without markup inside, a tag or a declaration.
+_OPENING = re.compile(r"<(?:(!--)|(script|style|noscript|template|svg|iframe|textarea|title)\b|(/?)([a-z][a-z0-9:-]*)|[/!?])", re.I)
+_ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -56,6 +57,41 @@ _LITTLE = 0.05
 _PROSE = _PARAGRAPHS - _HEADINGS
 
 
+def _tag_ends(page: str) -> tuple[list[int], list[int]]:
+    """All quotes and ``>`` of a page, and for each where a tag ends in which it comes first; -1 if never."""
+    marks = [m.start() for m in re.finditer("[>\"']", page)]
+    ends, following = [-1] * (len(marks) + 1), {}
+    for k in range(len(marks) - 1, -1, -1):
+        sign = page[marks[k]]
+        ends[k] = marks[k] if sign == ">" else ends[following.get(sign, len(marks) - 1) + 1]
+        following[sign] = k
+    return marks, ends
+
+
+def _tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start and end of all markup in a page; for tags also the slash of closing ones, name and attributes.
+
+    A tag whose quotes never close ends at the next ``>``.  The time is linear: from the first such tag on,
+    all ends are looked up.
+    """
+    at, ends, last = 0, None, page.rfind(">")
+    while opening := _OPENING.search(page, at):
+        start, at = opening.span()
+        comment, raw, slash, name = opening.groups()
+        if comment or raw:
+            end = re.compile("-->" if comment else rf"</{raw}\s*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
+            yield start, at, "", "", ""
+        elif at <= last:
+            found = _ATTRIBUTES.match(page, at) if name and not ends else None
+            if name and not found:
+                ends = ends or _tag_ends(page)
+            close = found.end() - 1 if found else ends[1][bisect_left(ends[0], at)] if name else -1
+            inside = at
+            at = (page.find(">", at) if close < 0 else close) + 1
+            yield (start, at, slash, name, page[inside:close]) if close >= 0 else (start, at, "", "", "")
+
+
 class _Tree:
     """Block elements of a page and the text blocks in them, in page order.
 
@@ -73,13 +109,13 @@ class _Tree:
         self._text: list[str] = []
         self._links, self._in_link = 0, False
         at = 0
-        for token in _TOKEN.finditer(page):
-            self._add(page[at:token.start()])
-            at = token.end()
-            if token[3] and token[2]:
-                self._end(token[3].lower())
-            elif token[3]:
-                self._begin(token[3].lower(), token[4], token.start())
+        for start, end, slash, name, attributes in _tags(page):
+            self._add(page[at:start])
+            at = end
+            if name and slash:
+                self._end(name.lower())
+            elif name:
+                self._begin(name.lower(), attributes, start)
         self._add(page[at:])
         self._flush()
 
