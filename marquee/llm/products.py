@@ -111,8 +111,9 @@ def top_products(queries: DataFrame, candidates: DataFrame, id_col: str, vector_
     same size; products must stay below 2**39.  Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``.  Equal scores go to the smaller id, and a
     query never finds its own id.  Rows that are equal in both columns count
-    once.  Rows with a null id, or a vector that is null, empty or holds null,
-    take no part; a query without candidates has no rows.
+    once.  Rows with a null id, or a vector that is null, empty, holds null or
+    has another size than the longest candidate, take no part; a query without
+    candidates has no rows.
 
     Each shard of about ``shard_rows`` candidates gets a copy of the queries,
     so that no task holds more than one shard and one batch of queries.
@@ -123,7 +124,9 @@ def top_products(queries: DataFrame, candidates: DataFrame, id_col: str, vector_
                 .where("id is not null and size(vector) > 0 and not exists(vector, x -> x is null)"))
 
     candidates, queries = rows(candidates), rows(queries).distinct()
-    shards = -(-candidates.count() // shard_rows) or 1
+    n, size = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    candidates, queries = (df.where(F.size("vector") == (size or 0)) for df in (candidates, queries))
+    shards = -(-n // shard_rows) or 1
     dealt = candidates.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"), "*")
     copies = queries.select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"),
                             F.lit(True).alias("asks"), "*")

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -56,14 +57,21 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_broken_markup_takes_linear_time():
+    start = time.monotonic()
+    for part in ('<p class="', '<p class="><', "<!", "<p>x, y", "<a "):
+        main_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 30
+
+
 def test_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.integers(-40, 40, 8).tolist()) for i in range(300)] + [(300, None), (301, [1, None]), (None, [1] * 8)]
-    rows += [(302, rows[0][1]), (0, rows[0][1])]
+    rows += [(302, rows[0][1]), (0, rows[0][1]), (320, [1] * 7), (303, [])]
     table = spark.createDataFrame(rows, "id long, v array<long>")
     found = [tuple(r) for r in products.top_products(table.where("id % 20 = 0"), table, "id", "v", k=7, leading=3, shard_rows=50)
              .orderBy("query_id", "rank").collect()]
-    good = {(i, tuple(v)) for i, v in rows if i is not None and v and None not in v}
+    good = {(i, tuple(v)) for i, v in rows if i is not None and v and None not in v and len(v) == 8}
     expected = []
     for q, v in sorted(good):
         if q % 20 == 0:
