@@ -63,7 +63,7 @@ class PieceTransducer:
         self.maybe[self.hashes >> np.uint64(44)] = True
         self.arcs, self.free = np.empty(0, np.int64), np.empty(0, bool)
         self._spelled()
-        self._forget()
+        self.forget()
 
     def _spelled(self) -> None:
         """Bytes of each piece, as decoding writes them."""
@@ -74,7 +74,8 @@ class PieceTransducer:
         self.at = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free what earlier texts taught."""
         self.seen = np.empty(0, np.uint64)
         self.seen_at = self.seen_size = np.empty(0, np.int64)
         self.tokens = np.empty(0, np.int32)
@@ -187,7 +188,7 @@ class PieceTransducer:
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Encode new segments and remember them."""
         if len(self.seen) + len(texts) > REMEMBERED:
-            self._forget()
+            self.forget()
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         order = np.argsort(-sizes, kind="stable")
         paths: list[np.ndarray] = []
@@ -310,6 +311,8 @@ def _mapped(docs: DataFrame, model: bytes, source: str, made: dict[str, DataType
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), *convert(_transducer(shared), part.column(source))],
                     names=[*kept, *made])
+        _transducer(shared).forget()
+        W.release()
 
     schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema
     for name, kind in made.items():

@@ -8,6 +8,7 @@ polynomial of its bytes; equal words get equal hashes in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -169,7 +170,15 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYT
             to = min(to, at + rows)
             yield batch.slice(at, to - at)
             at = to
-    pa.default_memory_pool().release_unused()  # the process goes on to other tasks
+    release()
+
+
+def release() -> None:
+    """Give freed memory back to the system, since the process goes on to other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory
+    if trim:
+        trim(0)
 
 
 def signed(h: np.ndarray) -> np.ndarray:
