@@ -12,11 +12,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marquee.llm import words as W
 from marquee.sources.tables import load
@@ -147,7 +145,34 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str, window: int,
         yield ItemAutomaton(block, window)
 
 
-def _search(automaton, others: list[str]):
+def _cut(text: str, gone: np.ndarray, longer: int) -> str:
+    """The text without the spans from the first to the last word of each run of more than ``longer`` hit words."""
+    found, raw, kept, at = benchmark_words(pa.array([text])), text.encode(), [], 0
+    for run in np.split(gone, np.flatnonzero(np.diff(gone) != 1) + 1):
+        if len(run) > longer:
+            kept.append(raw[at:found.start[run[0]]])
+            at = found.end[run[-1]]
+    return b"".join([*kept, raw[at:]]).decode()
+
+
+def _without_hits(batch: pa.RecordBatch, min_share: float, longest_span: int | None) -> pa.RecordBatch:
+    """Searched documents with ``n_hit`` in place of ``hits``, cut texts, and whether they are contaminated and cut."""
+    texts, contaminated, cut, n_hit = batch.column("text").to_pylist(), [], [], []
+    hits = [h.values.to_numpy() for h in batch.column("hits")]
+    for k, (own, n_words) in enumerate(zip(hits, batch.column("n_words").to_pylist())):
+        n_hit.append(len(own))
+        contaminated.append(len(own) > 0 and len(own) >= min_share * n_words)
+        longer = 0 if contaminated[k] else longest_span
+        text = _cut(texts[k], own, longer) if len(own) and longer is not None else texts[k]
+        cut.append(text != texts[k])
+        texts[k] = text
+    made = {"text": pa.array(texts, pa.string()), "hits": pa.array(n_hit, pa.int64())}
+    columns = [made.get(c, batch.column(c)) for c in batch.schema.names]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(contaminated, pa.bool_()), pa.array(cut, pa.bool_())],
+                                      names=[*batch.schema.names, "contaminated", "cut"])
+
+
+def _search(automaton, others: list[str], finish=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = automaton.value if automaton else None
         for batch in W.chunks(batches, "text"):
@@ -160,28 +185,14 @@ def _search(automaton, others: list[str]):
                                             pa.array(at - found.first[found.doc[at]], pa.int32()))
             names = [sorted({*(old or ()), *(own.names[i] for i in items.get(k, ()) if own.names[i] is not None)})
                      for k, old in enumerate(batch.column("items").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
+            out = pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text"), pa.array(found.counts()), hits,
                  pa.array(names, pa.list_(pa.string())), *(batch.column(c) for c in others)],
                 names=["id", "text", "n_words", "hits", "items", *others])
+            yield finish(out) if finish else out
     return run
 
 
-@F.pandas_udf(StringType())
-def _without_hits(texts: pd.Series, hits: pd.Series, longer: pd.Series) -> pd.Series:
-    """Texts without the spans from the first to the last word of each run of more than ``longer`` hit words."""
-    def cut(text: str | None, gone: np.ndarray, longer: int) -> str | None:
-        if text is None:
-            return None
-        found, raw, kept, at = benchmark_words(pa.array([text])), text.encode(), [], 0
-        for run in np.split(gone, np.flatnonzero(np.diff(gone) != 1) + 1):
-            if len(run) > longer:
-                kept.append(raw[at:found.start[run[0]]])
-                at = found.end[run[-1]]
-        return b"".join([*kept, raw[at:]]).decode()
-    return pd.Series([cut(*row) for row in zip(texts, hits, longer)], dtype=object)
-
-
 def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13,
                   min_share: float = 0.05, longest_span: int | None = None, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -207,18 +218,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                       F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"), *W.numbered(others))
     blocks = [spark.sparkContext.broadcast(x)
               for x in item_blocks(items, item_id_col, item_text_col, window, block_words)]
-    for block in blocks or [None]:
+    *earlier, last = blocks or [None]
+    for block in earlier:
         out = out.mapInArrow(_search(block, schema.names[5:]), schema)
-    n_hit = F.size("hits").cast("long")
-    contaminated = (n_hit > 0) & (n_hit >= min_share * F.col("n_words"))
-    long = F.lit(False)
-    if longest_span is not None:
-        long = F.expr(f"size(filter(hits, (h, i) -> get(hits, i + {longest_span}) = h + {longest_span})) > 0")
-    out = out.withColumn("contaminated", contaminated).withColumn("cut", F.col("contaminated") | long)
-    longer = F.when(F.col("contaminated"), F.lit(0)).otherwise(F.lit(longest_span or 0))
-    cut = _without_hits(F.when(F.col("cut"), F.col("text")), F.when(F.col("cut"), F.col("hits")), longer)
-    return out.select(F.col("id").alias(id_col), F.when(F.col("cut"), cut).otherwise(F.col("text")).alias(text_col),
-                      "n_words", n_hit.alias("n_hit"), "items", "contaminated", "cut", *W.named_again(others))
+    made = W.row_type(docs, others, f"id {kind}, text string, n_words long, hits long, items array<string>")
+    made = made.add("contaminated", "boolean").add("cut", "boolean")
+    out = out.mapInArrow(_search(last, schema.names[5:], lambda batch: _without_hits(batch, min_share, longest_span)), made)
+    return out.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_words", F.col("hits").alias("n_hit"), "items",
+                      "contaminated", "cut", *W.named_again(others))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
