@@ -6,7 +6,7 @@ question, inside words too ('realistic' contains 'list').
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import WS_CLASS, contains_any, unicode_trim
@@ -47,6 +47,11 @@ def classify_intent(q: DataFrame, question: str = "question") -> DataFrame:
                   .otherwise(F.lit(DEFAULT_K)).cast("int"))
 
 
+def clean_title(text: Column) -> Column:
+    """A title as it is taken from a question: trimmed, without question marks, full stops, ' movie' and ' film'."""
+    return unicode_trim(F.regexp_replace(unicode_trim(text), _TITLE_NOISE, ""))
+
+
 def title_expr(question: str = "question", is_specific: str = "is_specific"):
     """The text after the first matching marker, cleaned; null when none applies."""
     low = F.lower(F.col(question))
@@ -55,8 +60,7 @@ def title_expr(question: str = "question", is_specific: str = "is_specific"):
         pos = F.instr(low, m)
         after = low.substr(pos + F.lit(len(m)), F.lit(1 << 30))
         raw = F.when(pos > 0, after) if raw is None else raw.when(pos > 0, after)
-    cleaned = unicode_trim(F.regexp_replace(unicode_trim(raw), _TITLE_NOISE, ""))
-    return F.when(F.col(is_specific), cleaned)
+    return F.when(F.col(is_specific), clean_title(raw))
 
 
 def extract_title(q: DataFrame, question: str = "question") -> DataFrame:

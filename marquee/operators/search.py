@@ -50,6 +50,10 @@ def _tile_topk_fn(query_keys, item_id, max_k, exclude_same):
         if exclude_same:
             same = left["_self"].to_numpy()[:, None] == ids[None, :]
             scores = np.where(same, -np.inf, scores)
+        if "_skip" in left.columns:
+            for r, skipped in enumerate(left["_skip"]):
+                if skipped is not None:
+                    scores[r, np.isin(ids, skipped)] = -np.inf
         m = min(max_k, x.shape[0])
         rows, picks = [], []
         part = np.argpartition(-scores, m - 1, axis=1)[:, :m]
@@ -73,12 +77,15 @@ def _tile_topk_fn(query_keys, item_id, max_k, exclude_same):
 def tiled_topk(queries: DataFrame, items: DataFrame, max_k: int, query_keys,
                query_vec: str = "qvec", item_id: str = "id", item_vec: str = "embedding",
                group: str | None = None, query_block: int = 2048, item_block: int = 8192,
-               self_key: str | None = None, item_scale: str | None = None) -> DataFrame:
+               self_key: str | None = None, item_scale: str | None = None, skip: DataFrame | None = None) -> DataFrame:
     """Candidates ``(query_keys..., id, score)``: each query's best ``max_k`` items
     per tile (ties by id), to be ranked per query afterwards.
 
     ``group``: only queries and items with equal group values are compared.
     ``self_key``: a query column never matched against an item with that id.
+    ``skip``: ``(query_keys..., id)`` of items that a query must not get, without
+    repeats.  Each tile gets those of its own items only, at most ``item_block``
+    a query.  It can't be combined with ``group``.
     """
     query_keys = list(query_keys)
     gq = F.col(group) if group else F.lit(0)
@@ -96,6 +103,9 @@ def tiled_topk(queries: DataFrame, items: DataFrame, max_k: int, query_keys,
              .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(nib - 1)))))
         i = (i.withColumn("_ib", F.pmod(F.xxhash64(item_id), F.lit(nib)).cast("int"))
              .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(nqb - 1)))))
+        if skip is not None:
+            blocks = skip.groupBy(*query_keys, F.pmod(F.xxhash64("id"), F.lit(nib)).cast("int").alias("_ib"))
+            q = q.join(blocks.agg(F.collect_list("id").alias("_skip")), [*query_keys, "_ib"], "left")
     else:
         # One small row per group (bounded by the number of groups): broadcast.
         sizes = (q.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq"))

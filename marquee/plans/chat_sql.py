@@ -119,3 +119,12 @@ def _render_context_sql() -> str:
 
 
 RENDER_CONTEXT_SQL = _render_context_sql()
+
+SERVICE_REPORT_SQL = (
+    "WITH q AS (SELECT DISTINCT ON (conv_id, turn) * FROM chat_messages WHERE role = 'user' AND content IS NOT NULL), "
+    "r AS (SELECT DISTINCT ON (conv_id, turn) * FROM chat_messages WHERE role = 'bot' AND content IS NOT NULL) "
+    "SELECT date_trunc('hour', q.sent_at) AS hour, count(*) AS questions, count(*) FILTER (g.too_long) AS too_long, "
+    "count(*) FILTER (b.blocked AND NOT g.too_long) AS blocked, count(*) FILTER (r.turn IS NULL) AS unanswered, "
+    "avg(epoch_us(r.sent_at) - epoch_us(q.sent_at)) / 1e6 AS mean_wait "
+    "FROM q JOIN (" + GUARD_LENGTH_SQL + ") g USING (conv_id, turn) JOIN (" + GUARD_BLOCKLIST_SQL + ") b USING (conv_id, turn) "
+    "LEFT JOIN r ON r.conv_id = q.conv_id AND r.turn = q.turn + 1 GROUP BY 1")
