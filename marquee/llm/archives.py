@@ -25,6 +25,8 @@ from marquee.session import scratch_path
 from marquee.sources.tables import load
 
 _PIECE = 1 << 20  # bytes of a record held at once while it is copied
+_BATCH = 16 << 20  # payload bytes after which a reader hands on its records
+_RECORD = ["id", "refers_to", "type", "uri", "digest", "payload_bytes", "payload"]
 
 
 def base32_sha1(text: Column) -> Column:
@@ -146,12 +148,13 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> int:
     return names.mapInPandas(run, "records long").agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, batch_bytes: int = _BATCH) -> DataFrame:
     """Records of normalised archives, each read at the offset that the index gives.
 
     Returns ``id`` and ``refers_to`` (as text, null if missing), ``type``, ``uri``,
     ``digest``, ``payload_bytes`` (of the full payload, also for a revisit) and
-    ``payload`` (null for a revisit).
+    ``payload`` (null for a revisit).  A task hands its records on in batches of
+    about ``batch_bytes``, however many the index lists together.
     """
     index = (spark.read.schema("archive string, offset long, length long")
              .option("pathGlobFilter", "*.index.json").json(path))
@@ -160,19 +163,22 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive, entries in batch.groupby("archive", sort=False):
                 system, name = _open(archive)
-                rows = []
+                rows, held = [], 0
                 with system.open_input_file(name) as file:
                     for offset, length in zip(entries["offset"].tolist(), entries["length"].tolist()):
                         file.seek(offset)
                         stream = io.BytesIO(gzip.decompress(file.read(length)))
                         head, http = _head(stream), _head(stream)
-                        revisit = head["warc-type"] == "revisit"
+                        payload = None if head["warc-type"] == "revisit" else stream.read(int(http["content-length"])).decode()
                         rows.append((_name(head["warc-record-id"]), _name(head.get("warc-refers-to")), head["warc-type"],
                                      head.get("warc-target-uri"), head["warc-payload-digest"].removeprefix("sha1:"),
-                                     int(http["content-length"]),
-                                     None if revisit else stream.read(int(http["content-length"])).decode()))
-                yield pd.DataFrame(rows, columns=["id", "refers_to", "type", "uri", "digest", "payload_bytes", "payload"],
-                                   dtype=object)
+                                     int(http["content-length"]), payload))
+                        held += len(payload or "")
+                        if held >= batch_bytes:
+                            yield pd.DataFrame(rows, columns=_RECORD, dtype=object)
+                            rows, held = [], 0
+                if rows:
+                    yield pd.DataFrame(rows, columns=_RECORD, dtype=object)
 
     return index.mapInPandas(run, "id string, refers_to string, type string, uri string, digest string, "
                                   "payload_bytes long, payload string")

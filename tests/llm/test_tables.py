@@ -21,6 +21,7 @@ def test_archives_round_trip(spark, tmp_path):
     archives.write_archives(pages, f"{tmp_path}/in", "page_id", "url", "html")
     assert archives.normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out") == 5
     found = {r.id: r for r in archives.read_archives(spark, f"{tmp_path}/out").collect()}
+    assert {r.id: r for r in archives.read_archives(spark, f"{tmp_path}/out", batch_bytes=10).collect()} == found
     latest = {"1": "3", "2": "4"}
     for i, _, html in rows:
         row, payload = found[None if i is None else str(i)], (html or "").encode()
