@@ -74,6 +74,20 @@ def _tile_topk_fn(query_keys, item_id, max_k, exclude_same):
     return score_tile
 
 
+def deal_blocks(q: DataFrame, i: DataFrame, query_keys, item_id: str, query_block: int, item_block: int):
+    """(queries, items, number of item blocks): each query meets each item in one tile, keyed by ``_qb`` and ``_ib``.
+
+    The numbers of blocks are two scalars, known before planning.
+    """
+    nqb = max(1, math.ceil(q.count() / query_block))
+    nib = max(1, math.ceil(i.count() / item_block))
+    q = (q.withColumn("_qb", F.pmod(F.xxhash64(*query_keys), F.lit(nqb)).cast("int"))
+         .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(nib - 1)))))
+    i = (i.withColumn("_ib", F.pmod(F.xxhash64(item_id), F.lit(nib)).cast("int"))
+         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(nqb - 1)))))
+    return q, i, nib
+
+
 def tiled_topk(queries: DataFrame, items: DataFrame, max_k: int, query_keys,
                query_vec: str = "qvec", item_id: str = "id", item_vec: str = "embedding",
                group: str | None = None, query_block: int = 2048, item_block: int = 8192,
@@ -96,13 +110,7 @@ def tiled_topk(queries: DataFrame, items: DataFrame, max_k: int, query_keys,
     i = items.select(F.col(item_id).alias(item_id), F.col(item_vec).alias("_ivec"), *i_extra, gi.alias("_g"))
     qkey_hash = F.xxhash64(*[F.col(c) for c in query_keys])
     if group is None:
-        # One group: the block counts are two scalars, known before planning.
-        nqb = max(1, math.ceil(q.count() / query_block))
-        nib = max(1, math.ceil(i.count() / item_block))
-        q = (q.withColumn("_qb", F.pmod(qkey_hash, F.lit(nqb)).cast("int"))
-             .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(nib - 1)))))
-        i = (i.withColumn("_ib", F.pmod(F.xxhash64(item_id), F.lit(nib)).cast("int"))
-             .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(nqb - 1)))))
+        q, i, nib = deal_blocks(q, i, query_keys, item_id, query_block, item_block)
         if skip is not None:
             blocks = skip.groupBy(*query_keys, F.pmod(F.xxhash64("id"), F.lit(nib)).cast("int").alias("_ib"))
             q = q.join(blocks.agg(F.collect_list("id").alias("_skip")), [*query_keys, "_ib"], "left")

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from helpers import duck, duck_rows, rows, spark_rows
-from marquee.operators import recommend
+from marquee.functions.embed import hash_embed
+from marquee.operators import evaluate, recommend
 from marquee.plans import chat_jobs, index_jobs, report_jobs, session_jobs
 from marquee.plans.chat_sql import SERVICE_REPORT_SQL
 from marquee.streaming.report_stream import stream_service_report
@@ -84,3 +85,29 @@ def test_shown_titles_are_skipped_in_every_tile(spark):
     shown = spark.createDataFrame([("a", f"t{i}", i == 0) for i in range(6)] + [("b", "t8", False)], "owner string, id string, liked boolean")
     found = recommend.recommend_titles(shown, index, k=2, item_block=2, query_block=1)
     assert [(r.owner, r.rank, r.id) for r in found.orderBy("rank").collect()] == [("a", 1, "t6"), ("a", 2, "t7")]
+
+
+def test_ranks_of_names_match_all_similarities(spark, sf_small):
+    """Index vectors of the small tables under names made up for the test, with a zero vector and a name without letters."""
+    words = ["river", "Storm", "night", "the", "of", "7"]
+    vectors = [(r.id, r.embedding) for r in index_jobs.upsert_vectors(spark, sf_small).collect()]
+    texts = [(f"n{i}", " ".join(words[: i % 6 + 1])) for i in range(12)]
+    vectors += [(r.id, r.v) for r in spark.createDataFrame(texts, "id string, text string").select("id", hash_embed("text").alias("v")).collect()]
+    index = spark.createDataFrame([*vectors, ("zero", [0.0] * 384)], "id string, embedding array<float>")
+    names = [(i, f"{words[k % 5]} {words[k % 6]}, {words[k % 3]}") for k, (i, _) in enumerate(vectors)] + [("zero", "storm"), ("gone", "storm")]
+    names[0] = (names[0][0], "?!")
+    table = spark.createDataFrame(names, "id string, name string")
+    q = {r.id: np.array(r.v, float) for r in table.select("id", hash_embed("name").alias("v")).collect()}
+    x = {r.id: np.array(r.embedding, float) for r in index.collect()}
+    unit = np.stack([v / (np.linalg.norm(v) or 1) for v in x.values()])
+    expected = []
+    for i, own in x.items():
+        scores = unit @ q[i] / (np.linalg.norm(q[i]) or 1)
+        score = float(scores[list(x).index(i)])
+        expected.append((i, 1 + int((scores > score + 1e-9).sum()), round(score, 6)) if q[i].any() else (i, None, None))
+    ranks = evaluate.name_ranks(table, index, query_block=50, item_block=40)
+    assert [(i, r, s if s is None else s + 0.0) for i, r, s in rows(ranks)] == sorted(expected, key=repr)
+    shares = evaluate.shares_found(ranks).first()
+    found = [r for _, r, _ in expected if r]
+    assert shares.titles == len(expected) and shares.first == found.count(1) / len(expected)
+    assert shares.first_five == sum(r <= 5 for r in found) / len(expected)
