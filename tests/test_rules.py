@@ -222,13 +222,16 @@ def _greedy(sizes, max_records, max_bytes):
 @pytest.mark.parametrize("sizes,max_records,max_bytes,segment", [
     ([6, 6, 6, 20, 1], 100, 10, 2),
     ([3] * 37 + [50] + [4] * 23, 5, 12, 7),
+    ([1] * 9, 4, 100, 4),
+    ([], 4, 100, 4),
     (list(np.random.default_rng(1).integers(1, 30, 300)), 4, 40, 13),
 ])
 def test_packing_matches_sequential_walk(spark, tmp_path, sizes, max_records, max_bytes, segment):
     df = spark.createDataFrame([(f"r{i:04d}", i, int(s)) for i, s in enumerate(sizes)], "k string, o long, b long")
-    got = dict(rows(pack_batches(df, "k", "o", "b", str(tmp_path / "p"), max_records, max_bytes, segment)))
     want = _greedy([int(s) for s in sizes], max_records, max_bytes)
-    assert [got[f"r{i:04d}"] for i in range(len(sizes))] == want
+    for family in (2, 1000):  # many levels of segments, and one
+        got = dict(rows(pack_batches(df, "k", "o", "b", str(tmp_path / f"p{family}"), max_records, max_bytes, segment, family)))
+        assert [got[f"r{i:04d}"] for i in range(len(sizes))] == want
 
 
 def test_chunks_stay_within_limits_and_cover_text():
