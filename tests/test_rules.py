@@ -243,3 +243,18 @@ def test_chunks_stay_within_limits_and_cover_text():
     joined = " ".join(chunks)
     assert all(w in joined for w in words[:400])
     assert split_text("", 500, 100) == []
+
+
+def test_search_copies_titles_once_a_core_and_not_for_each_small_block(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for questions, titles, expected in ((100_000, 50_000, (cores, 1)), (500, 50_000, (1, 1)), (1_400_000, 300_000, (11, 3))):
+        assert search.block_counts(spark.range(questions), spark.range(titles), 131_072, 131_072) == expected
+
+
+def test_best_titles_of_a_long_stream_with_rising_scores(spark):
+    # Every batch of titles is better than all before it, and each score occurs twice.
+    titles = spark.range(9000).select(F.format_string("t%05d", "id").alias("id"),
+                                      F.array(F.lit(1.0), F.floor(F.col("id") / 2) / 100.0).cast("array<float>").alias("embedding"))
+    asked = spark.createDataFrame([(1, [0.0, 1.0])], "q int, qvec array<float>")
+    found = search.cosine_topk(asked, titles, ["q"], 4).orderBy("rank").collect()
+    assert [r["id"] for r in found] == ["t08998", "t08999", "t08996", "t08997"]
