@@ -111,8 +111,9 @@ def stream_conversation_memory(spark: SparkSession, messages_dir: str, index: Da
                   .option("checkpointLocation", os.path.join(checkpoint, "inputs")))
 
     memory_root = os.path.join(out_dir, "memory")
-    src = spark.readStream.schema(INPUTS + ", epoch bigint").option("maxFilesPerTrigger", files_per_trigger) \
-        .parquet(inputs_root).drop("epoch")
+    # All waiting inputs at once: every epoch has files of its own tasks, and each
+    # of them holds rows of nearly all conversations, whose states would be read again.
+    src = spark.readStream.schema(INPUTS + ", epoch bigint").parquet(inputs_root).drop("epoch")
     mem = src.groupBy("conv_id").applyInPandasWithState(
         _memory_fn(), conv.MEMORY_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout)
     run_available(mem.writeStream.outputMode("append")

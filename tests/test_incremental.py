@@ -116,3 +116,15 @@ def test_memory_stream_finishes_rows_behind_a_missing_turn(spark, sf_small, tmp_
         index)[0])
     want = conv.conversation_memory(chat_jobs.memory_rows(gapped, q))
     assert rows(got) == rows(want)
+
+
+def test_memory_stream_visits_conversations_once_for_all_waiting_inputs(spark, tmp_path):
+    # Made-up messages for the test, in three files.
+    src, out_dir = str(tmp_path / "messages"), str(tmp_path / "mem")
+    for turn in (1, 2, 3):
+        rows_of_turn = [(conv_id, turn, "user", "Tell me about Solaris") for conv_id in range(5)]
+        spark.createDataFrame(rows_of_turn, "conv_id bigint, turn int, role string, content string") \
+            .coalesce(1).write.mode("append").parquet(src)
+    got = stream_conversation_memory(spark, src, None, out_dir, str(tmp_path / "ck"), input_complete=False)
+    assert got.count() == 15
+    assert len([d for d in os.listdir(os.path.join(out_dir, "memory")) if d.startswith("epoch=")]) == 1
