@@ -48,3 +48,20 @@ def test_unreadable_index_marks_every_question(spark, sf_small, tmp_path):
     assert out and all(r["index_error"] and r["hit_ids"] == [] and r["n_found"] == 0 for r in out)
     routed = chat_jobs.route_status(spark, folder).collect()
     assert {r["status"] for r in routed} <= {"too_long", "index_error"}
+
+
+def test_search_works_out_each_question_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def search_text(texts: pd.Series) -> pd.Series:
+        worked_out.add(len(texts))
+        return texts
+
+    # Made-up questions and vectors for the test.
+    asked = spark.createDataFrame([(1, turn, f"film {turn}", 5, False, False) for turn in range(1, 9)],
+                                  "conv_id bigint, turn int, text string, k int, is_rec boolean, is_specific boolean")
+    index = spark.range(6).select(F.concat(F.lit("tt"), "id").alias("id"), embed(F.lit("film")).alias("embedding"))
+    found, _ = chat_jobs.retrieval(asked.withColumn("search_text", search_text("text")), index)
+    assert [r["n_found"] for r in found.collect()] == [5] * 8
+    assert worked_out.value == 8
