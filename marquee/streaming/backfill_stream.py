@@ -26,10 +26,12 @@ BEST = "tconst string, fetched_at timestamp, overview string"
 def stream_backfill_descriptions(spark: SparkSession, catalog: DataFrame, responses_dir: str,
                                  out_dir: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
     schema = spark.read.parquet(responses_dir).schema
-    parsed = parse_overview_json(parquet_stream(spark, responses_dir, schema, files_per_trigger))
-    best = (parsed.where(F.col("overview").isNotNull() & (F.col("overview") != ""))
-            .groupBy("tconst").agg(F.min(F.struct("fetched_at", "overview")).alias("b"))
-            .select("tconst", "b.fetched_at", "b.overview"))
+    # A file may be a single task to read, and parsing takes far longer than reading.
+    arrived = parquet_stream(spark, responses_dir, schema, files_per_trigger).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parsed = parse_overview_json(arrived)
+    # Empty overviews are left out here, since a filter would parse the responses before they are dealt out.
+    best = (parsed.groupBy("tconst").agg(F.min(F.when(F.col("overview") != "", F.struct("fetched_at", "overview"))).alias("b"))
+            .where("b is not null").select("tconst", "b.fetched_at", "b.overview"))
     best_root = os.path.join(out_dir, "best")
     run_available(best.writeStream.outputMode("update")
                   .foreachBatch(lambda df, epoch: write_epoch(df, best_root, epoch))

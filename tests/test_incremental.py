@@ -11,6 +11,7 @@ from marquee.operators import index as idx
 from marquee.plans import chat_jobs, index_jobs
 from marquee.plans.common import current_index, described_catalog
 from marquee.sources.tables import load
+from marquee.streaming import backfill_stream
 from marquee.streaming.backfill_stream import stream_backfill_descriptions
 from marquee.streaming.memory_stream import stream_conversation_memory
 from marquee.operators.enrich import backfill_descriptions
@@ -58,6 +59,18 @@ def test_append_twice_changes_nothing(spark, sf_small):
     assert rows(once) == rows(twice) == rows(conv.distinct_messages(msgs))
 
 
+def test_backfill_stream_parses_one_file_in_several_tasks(spark, tmp_path, monkeypatch):
+    """Responses made up for the test; the number of the task that parses a response stands in for its overview."""
+    parse = backfill_stream.parse_overview_json
+    monkeypatch.setattr(backfill_stream, "parse_overview_json",
+                        lambda df: parse(df).withColumn("overview", F.spark_partition_id().cast("string")))
+    ids = spark.range(40).select(F.format_string("t%d", "id").alias("tconst"))
+    responses = ids.selectExpr("tconst", "200 as status", "'{}' as body", "timestamp'2026-01-01' as fetched_at")
+    responses.coalesce(1).write.parquet(str(tmp_path / "responses"))
+    out = stream_backfill_descriptions(spark, ids, str(tmp_path / "responses"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert out.select("description").distinct().count() > 1
+
+
 def test_backfill_stream_survives_restart(spark, sf_small, tmp_path):
     from marquee.plans.common import wide_catalog
     responses = load(spark, sf_small, "overview_responses")
