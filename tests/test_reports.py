@@ -9,6 +9,7 @@ import pytest
 from helpers import duck, duck_rows, rows, spark_rows
 from marquee.functions.embed import hash_embed
 from marquee.operators import evaluate, recommend
+from marquee.operators.search import score_tiles
 from marquee.plans import chat_jobs, index_jobs, report_jobs, session_jobs
 from marquee.plans.chat_sql import SERVICE_REPORT_SQL
 from marquee.streaming.report_stream import stream_service_report
@@ -111,3 +112,14 @@ def test_ranks_of_names_match_all_similarities(spark, sf_small):
     found = [r for _, r, _ in expected if r]
     assert shares.titles == len(expected) and shares.first == found.count(1) / len(expected)
     assert shares.first_five == sum(r <= 5 for r in found) / len(expected)
+
+
+def test_names_are_ranked_without_the_zeros_of_vectors(spark, monkeypatch):
+    """What is copied to the tiles grows with the words of a text, not with the length of its vector."""
+    dealt = []
+    monkeypatch.setattr(evaluate, "score_tiles", lambda q, i, *rest: dealt.extend([q, i]) or score_tiles(q, i, *rest))
+    texts = spark.createDataFrame([("a", "river storm"), ("b", "river night"), ("c", "river storm")], "id string, name string")
+    ranks = evaluate.name_ranks(texts, texts.select("id", hash_embed("name").alias("embedding")))
+    assert [(i, r) for i, r, _ in rows(ranks)] == [("a", 1), ("b", 1), ("c", 1)]
+    lists = [value for table in dealt for row in table.collect() for value in row if isinstance(value, list)]
+    assert lists and max(map(len, lists)) == 2
