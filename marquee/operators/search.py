@@ -159,13 +159,16 @@ class _BestItems:
 def block_counts(q: DataFrame, i: DataFrame, query_block: int, item_block: int) -> tuple[int, int]:
     """(query blocks, item blocks): as few as the sizes allow, but enough tiles to keep all cores busy.
 
-    The numbers are two scalars, known before planning.
+    Items are copied to each query block and queries to each item block, so further
+    tiles are made where this copies the fewest rows.  The numbers are two
+    scalars, known before planning.
     """
-    n_queries = q.count()
-    nqb = max(1, math.ceil(n_queries / query_block))
-    nib = max(1, math.ceil(i.count() / item_block))
-    spare = q.sparkSession.sparkContext.defaultParallelism // (nqb * nib)
-    return max(nqb, min(nqb * spare, n_queries // LEAST_QUERIES)), nib
+    n_queries, n_items = q.count(), i.count()
+    nqb, nib = max(1, math.ceil(n_queries / query_block)), max(1, math.ceil(n_items / item_block))
+    cores = q.sparkSession.sparkContext.defaultParallelism
+    more = max(1, min(cores // (nqb * nib), n_queries // LEAST_QUERIES // nqb))
+    ways = [(nqb * a, nib * more // a) for a in range(more, 0, -1) if more % a == 0]
+    return min(ways, key=lambda way: way[0] * n_items + way[1] * n_queries)
 
 
 def deal_blocks(q: DataFrame, i: DataFrame, query_keys, item_id: str, nqb, nib, first=0) -> tuple[DataFrame, DataFrame]:

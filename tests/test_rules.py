@@ -251,6 +251,13 @@ def test_search_copies_titles_once_a_core_and_not_for_each_small_block(spark):
         assert search.block_counts(spark.range(questions), spark.range(titles), 131_072, 131_072) == expected
 
 
+def test_search_copies_questions_too_where_titles_are_as_many(spark):
+    questions, titles = 80_000, 70_000
+    nqb, nib = search.block_counts(spark.range(questions), spark.range(titles), 262_144, 131_072)
+    assert nqb * nib == spark.sparkContext.defaultParallelism
+    assert nqb * titles + nib * questions < spark.sparkContext.defaultParallelism * titles + questions
+
+
 def test_best_titles_of_a_long_stream_with_rising_scores(spark):
     # Every batch of titles is better than all before it, and each score occurs twice.
     titles = spark.range(9000).select(F.format_string("t%05d", "id").alias("id"),
